@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.filters import DashboardSelection
-from .plans import audits, dashboard
+from .plans import approx, audits, dashboard, identity, quality, trends
+from .plans import register as register_plans
 from .sources.parquet import read_catalog, read_register_rows, read_visits
 
 # Parameters of the standard reports.
@@ -210,3 +211,131 @@ def patient_last_matched_profile(spark: SparkSession, data_dir: str) -> DataFram
     from .operators.audit import last_matched_profile
 
     return last_matched_profile(audits.first_matches(register(spark, data_dir), catalog(spark, data_dir, "first")))
+
+
+# -- data quality ------------------------------------------------------------
+
+
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_records(visits(spark, data_dir))
+
+
+def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_quality_profile(visits(spark, data_dir))
+
+
+def patient_id_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.patient_id_issues(visits(spark, data_dir))
+
+
+def codes_outside_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.codes_outside_packages(visits(spark, data_dir), spark.read.parquet(table(data_dir, "care_items")))
+
+
+def code_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.code_value_profile(visits(spark, data_dir), spark.read.parquet(table(data_dir, "care_items")))
+
+
+# -- activity over time ------------------------------------------------------
+
+
+def facility_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.facility_month_activity(visits(spark, data_dir))
+
+
+def monthly_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_capture(visits(spark, data_dir))
+
+
+def staff_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.staff_patient_counts(visits(spark, data_dir))
+
+
+def staff_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.staff_monthly_workload(visits(spark, data_dir))
+
+
+def payer_mix_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.payer_mix_by_facility(visits(spark, data_dir))
+
+
+def diagnosis_mix_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.diagnosis_mix_by_facility(visits(spark, data_dir))
+
+
+def patient_visit_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.patient_visit_span(visits(spark, data_dir))
+
+
+def repeat_services_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.repeat_services_30d(visits(spark, data_dir))
+
+
+def rolling_30d_facility_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_30d_facility_services(visits(spark, data_dir))
+
+
+def facility_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.facility_month_over_month(visits(spark, data_dir))
+
+
+def patient_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.patient_care_episodes(visits(spark, data_dir))
+
+
+# -- workbook exports --------------------------------------------------------
+
+
+def parse_dates_column_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_plans.parse_dates_column_format(register(spark, data_dir))
+
+
+def parse_dates_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_plans.parse_dates_per_row(register(spark, data_dir))
+
+
+def id_pattern_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_plans.id_pattern_records(register(spark, data_dir), ID_PATTERN)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_plans.source_freshness(register(spark, data_dir))
+
+
+def late_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_plans.late_register_rows(register(spark, data_dir))
+
+
+def register_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_plans.register_export_reconciliation(visits(spark, data_dir), register(spark, data_dir))
+
+
+def audit_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_plans.audit_facets(visits(spark, data_dir), DEFAULT_FACILITY_TEXT)
+
+
+# -- estimates and identities ------------------------------------------------
+
+
+def approx_patients_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_patients_by_facility(visits(spark, data_dir))
+
+
+def approx_monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_patients(visits(spark, data_dir))
+
+
+def approx_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.frequent_codes(visits(spark, data_dir), 0.01)
+
+
+def approx_age_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_age_quartiles(visits(spark, data_dir))
+
+
+def patient_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.patient_identity_links(visits(spark, data_dir), register(spark, data_dir))
+
+
+def code_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.code_from_description(visits(spark, data_dir))
