@@ -289,9 +289,9 @@ SELECT count(*)::BIGINT AS patients,
        count(*) FILTER (WHERE Avance >= 99.9)::BIGINT AS complete,
        count(*) FILTER (WHERE Avance >= 50 AND Avance < 99.9)::BIGINT AS in_progress,
        count(*) FILTER (WHERE Avance < 50)::BIGINT AS critical,
-       round(avg(Avance), 2)::DOUBLE AS mean_progress,
-       CASE WHEN avg(Avance) IS NULL THEN NULL WHEN round(avg(Avance), 2) >= 70 THEN 'good'
-            WHEN round(avg(Avance), 2) >= 40 THEN 'fair' ELSE 'poor' END AS rating
+       {sq.mean_tenths_2dp('Avance')} AS mean_progress,
+       CASE WHEN avg(Avance) IS NULL THEN NULL WHEN {sq.mean_tenths_2dp('Avance')} >= 70 THEN 'good'
+            WHEN {sq.mean_tenths_2dp('Avance')} >= 40 THEN 'fair' ELSE 'poor' END AS rating
 FROM a"""
 
 AUDIT_LATEST_SCORES_SQL = f"""
@@ -344,13 +344,13 @@ FROM best WHERE DATE '2026-12-31' - Fecha_Atencion > 365"""
 
 PROGRESS_BY_AGE_SQL = f"""
 WITH a AS ({AUDIT_LATEST_SQL})
-SELECT Anio_Actual_Paciente, count(*)::BIGINT AS patients, round(avg(Avance), 2)::DOUBLE AS mean_progress,
+SELECT Anio_Actual_Paciente, count(*)::BIGINT AS patients, {sq.mean_tenths_2dp('Avance')} AS mean_progress,
        count(*) FILTER (WHERE Avance >= 99.9)::BIGINT AS complete
 FROM a GROUP BY 1"""
 
 PROGRESS_BY_SEX_PAYER_SQL = f"""
 WITH a AS ({AUDIT_LATEST_SQL})
-SELECT Genero, Descripcion_Financiador, count(*)::BIGINT AS patients, round(avg(Avance), 2)::DOUBLE AS mean_progress,
+SELECT Genero, Descripcion_Financiador, count(*)::BIGINT AS patients, {sq.mean_tenths_2dp('Avance')} AS mean_progress,
        count(*) FILTER (WHERE Avance < 50)::BIGINT AS critical
 FROM a GROUP BY 1, 2"""
 
@@ -440,5 +440,5 @@ AUDIT_FIRST_SQL = _first_audit_sql()
 AUDIT_FIRST_SUMMARY_SQL = f"""
 WITH a AS ({AUDIT_FIRST_SQL})
 SELECT count(*)::BIGINT AS patients, count(*) FILTER (WHERE Avance >= 99.9)::BIGINT AS complete,
-       round(avg(Avance), 2)::DOUBLE AS mean_progress
+       {sq.mean_tenths_2dp('Avance')} AS mean_progress
 FROM a"""

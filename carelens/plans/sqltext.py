@@ -34,3 +34,11 @@ def parse_date_text(expr: str) -> str:
         f"CASE WHEN regexp_matches({h}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') THEN try_strptime({h}, '%d/%m/%Y')::DATE END, "
         f"CASE WHEN regexp_matches({h}, '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}$') THEN try_strptime({h}, '%d-%m-%Y')::DATE END)"
     )
+
+
+def mean_tenths_2dp(expr: str) -> str:
+    """Mean of values with one decimal, rounded half up to two decimals, in exact
+    integer arithmetic (null when there are no values)."""
+    s = f"sum(CAST(round({expr} * 10) AS BIGINT))"
+    n = f"nullif(count({expr}), 0)"
+    return f"(floor((20 * {s} + {n}) / (2 * {n})) / 100.0)::DOUBLE"
