@@ -212,3 +212,13 @@ FROM (SELECT DISTINCT CAST(Mes AS VARCHAR) AS raw FROM service_records WHERE Mes
 UNION ALL SELECT DISTINCT 'facility', Nombre_Establecimiento, Nombre_Establecimiento FROM service_records WHERE Nombre_Establecimiento IS NOT NULL
 UNION ALL SELECT DISTINCT 'code', Codigo_Item, Codigo_Item FROM service_records WHERE Codigo_Item IS NOT NULL
 UNION ALL SELECT DISTINCT 'age', CAST(Edad_Reg AS VARCHAR), CAST(Edad_Reg AS VARCHAR) FROM service_records WHERE Edad_Reg IS NOT NULL"""
+
+
+def ingest_workbook_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Reads every workbook export below ``folder`` with the declared schema, adds
+    the parsed date and month, writes the typed rows as Parquet to ``output`` and
+    returns the written table."""
+    from ..sources.workbooks import read_workbooks
+
+    typed_register(read_workbooks(spark, folder)).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

@@ -11,6 +11,8 @@ import duckdb
 def norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
     if hasattr(v, "as_py"):
