@@ -339,3 +339,46 @@ def patient_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.code_from_description(visits(spark, data_dir))
+
+
+# -- reports written to files ------------------------------------------------
+
+
+def audit_latest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the latest-evidence audit report and returns the file read back as text."""
+    from .session import work_dir
+    from .sources.reports import read_report_csv
+
+    audit = audit_latest(spark, data_dir)
+    path = audits.export_latest_csv(audit, catalog(spark, data_dir, "latest"), f"{work_dir(spark)}/audit_latest.csv")
+    return read_report_csv(spark, path, audit.columns)
+
+
+def audit_first_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .session import work_dir
+    from .sources.reports import read_report_csv
+
+    audit = audit_first(spark, data_dir)
+    path = audits.export_first_csv(audit, catalog(spark, data_dir, "first"), f"{work_dir(spark)}/audit_first.csv")
+    return read_report_csv(spark, path, audit.columns)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.refresh import refresh_dashboard
+    from .session import work_dir
+
+    return refresh_dashboard(visits(spark, data_dir), f"{work_dir(spark)}/dashboard")
+
+
+def audit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.refresh import refresh_audits
+    from .session import work_dir
+
+    return refresh_audits(
+        spark,
+        visits(spark, data_dir),
+        register(spark, data_dir),
+        catalog(spark, data_dir, "latest"),
+        catalog(spark, data_dir, "first"),
+        f"{work_dir(spark)}/audits",
+    )

@@ -442,3 +442,27 @@ WITH a AS ({AUDIT_FIRST_SQL})
 SELECT count(*)::BIGINT AS patients, count(*) FILTER (WHERE Avance >= 99.9)::BIGINT AS complete,
        {sq.mean_tenths_2dp('Avance')} AS mean_progress
 FROM a"""
+
+
+# -- reports -----------------------------------------------------------------
+
+
+def report_headers(catalog: DataFrame, progress_header: str) -> dict[str, str]:
+    """Report column headers: item columns read 'code' newline 'label'."""
+    headers = {item_column(p): f"{code}\n{label}" for p, code, _, label in catalog_items(catalog)}
+    headers["Avance"] = progress_header
+    return headers
+
+
+def export_latest_csv(audit: DataFrame, catalog: DataFrame, path: str) -> str:
+    """The latest-evidence audit as a CSV report, by progress then document."""
+    from ..sources.reports import write_report_csv
+
+    order = [F.desc("Avance"), F.asc("Numero_Documento_Paciente")]
+    return write_report_csv(audit, path, report_headers(catalog, "Avance %"), order)
+
+
+def export_first_csv(audit: DataFrame, catalog: DataFrame, path: str) -> str:
+    from ..sources.reports import write_report_csv
+
+    return write_report_csv(audit, path, report_headers(catalog, "%"))
