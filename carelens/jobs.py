@@ -116,6 +116,10 @@ def base_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- latest-evidence audit ---------------------------------------------------
 
 
+def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.clean_records(visits(spark, data_dir))
+
+
 def audit_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.latest_audit(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 

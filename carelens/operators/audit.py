@@ -129,8 +129,9 @@ def count_done(positions: list[int]) -> Column:
     return sum((F.col(f"e_{p:02d}").isNotNull().cast("long") for p in positions), F.lit(0).cast("long"))
 
 
-def layout_latest(wide: DataFrame, positions: list[int], n_items: int | None = None) -> DataFrame:
-    """The 44-column audit report: profile, scores, then one text cell per item."""
+def layout_latest(wide: DataFrame, positions: list[int], n_items: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 44-column audit report: profile, scores, then one text cell per item
+    (plus any ``keep`` columns of ``wide``)."""
     n = n_items or len(positions)
     done = count_done(positions)
     cells = [
@@ -156,6 +157,7 @@ def layout_latest(wide: DataFrame, positions: list[int], n_items: int | None = N
         (F.lit(n).cast("long") - done).alias("Faltan"),
         progress(done, n).alias("Avance"),
         *cells,
+        *keep,
     )
 
 

@@ -22,6 +22,23 @@ from ..sources.parquet import catalog_items
 from . import sqltext as sq
 
 
+def clean_records(visits: DataFrame) -> DataFrame:
+    """Service records as the latest-evidence audit reads them: trimmed facility,
+    trimmed upper-case code, trimmed value ('' for null), month number and name."""
+    from ..functions.text import clean_code, clean_value, month_name_upper
+
+    m = F.month("Fecha_Atencion")
+    return visits.select(
+        "row_seq",
+        strip("Nombre_Establecimiento").alias("Nombre_Establecimiento"),
+        clean_code("Codigo_Item").alias("Codigo_Item"),
+        clean_value("Valor_Lab").alias("Valor_Lab"),
+        "Fecha_Atencion",
+        m.alias("Mes_Num"),
+        month_name_upper(m).alias("Mes_Nombre"),
+    )
+
+
 def _positions(catalog: DataFrame) -> list[int]:
     return [p for p, _, _, _ in catalog_items(catalog)]
 
@@ -466,3 +483,31 @@ def export_first_csv(audit: DataFrame, catalog: DataFrame, path: str) -> str:
     from ..sources.reports import write_report_csv
 
     return write_report_csv(audit, path, report_headers(catalog, "%"))
+
+
+def _as_text_sql(source: str, columns: list[str]) -> str:
+    cols = ", ".join(f"nullif(CAST(\"{c}\" AS VARCHAR), '') AS \"{c}\"" for c in columns)
+    return f"SELECT {cols} FROM ({source})"
+
+
+_LATEST_COLUMNS = [
+    "Fecha_Atencion", "Lote", "Num_Pag", "Num_Reg", "Nombre_Establecimiento", "Numero_Documento_Paciente",
+    "Paciente", "Anio_Actual_Paciente", "Genero", "Descripcion_Financiador", "Profesional", "Realizados",
+    "Faltan", "Avance",
+] + [item_column(p) for p in range(1, _N + 1)]
+_FIRST_COLUMNS = [
+    "Fecha_Atencion", "Lote", "Num_Pag", "Num_Reg", "Nombre_Establecimiento", "Numero_Documento_Paciente",
+    "Apellido_Paterno_Paciente", "Apellido_Materno_Paciente", "Nombres_Paciente", "Anio_Actual_Paciente",
+    "Genero", "Descripcion_Financiador", "Profesional", "Realizados", "Avance",
+] + [item_column(p) for p in range(1, _N + 1)]
+
+# The reports read back as text: every value as the audit prints it, empty as null.
+AUDIT_LATEST_CSV_EXPORT_SQL = _as_text_sql(AUDIT_LATEST_SQL, _LATEST_COLUMNS)
+AUDIT_FIRST_CSV_EXPORT_SQL = _as_text_sql(AUDIT_FIRST_SQL, _FIRST_COLUMNS)
+
+CLEAN_RECORDS_SQL = f"""
+SELECT row_seq, {sq.strip('Nombre_Establecimiento')} AS Nombre_Establecimiento,
+       upper({sq.strip('Codigo_Item')}) AS Codigo_Item, coalesce({sq.strip('Valor_Lab')}, '') AS Valor_Lab,
+       Fecha_Atencion, month(Fecha_Atencion)::INT AS Mes_Num,
+       ['ENERO','FEBRERO','MARZO','ABRIL','MAYO','JUNIO','JULIO','AGOSTO','SETIEMBRE','OCTUBRE','NOVIEMBRE','DICIEMBRE'][month(Fecha_Atencion)] AS Mes_Nombre
+FROM service_records"""

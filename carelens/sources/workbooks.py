@@ -165,17 +165,10 @@ def relative_path(path: str, root: str) -> str:
     return plain[i + len(marker):] if i >= 0 else plain
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType = REGISTER_SCHEMA) -> DataFrame:
-    """Every ``.xlsx`` below ``folder`` as rows of ``schema`` (source_file,
-    file_modified_at, sheet_row, then the record columns)."""
+def decode_file_rows(files: DataFrame, folder: str, schema: T.StructType = REGISTER_SCHEMA) -> DataFrame:
+    """Decodes a DataFrame of ``binaryFile`` rows (path, modificationTime, content)
+    into sheet rows of ``schema``; works on batch and streaming frames alike."""
     record_fields = [f for f in schema.fields if f.name not in ("source_file", "file_modified_at", "sheet_row")]
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "modificationTime", "content")
-    )
     out_schema = T.StructType(
         [
             T.StructField("source_file", T.StringType(), False),
@@ -198,5 +191,17 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType = REGI
                     frame[f.name] = frame[f.name].astype("Int32")
             yield frame
 
-    decoded = files.mapInPandas(decode, out_schema)
+    decoded = files.select("path", "modificationTime", "content").mapInPandas(decode, out_schema)
     return decoded.withColumn("file_modified_at", F.col("file_modified_at").cast("timestamp"))
+
+
+def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType = REGISTER_SCHEMA) -> DataFrame:
+    """Every ``.xlsx`` below ``folder`` as rows of ``schema`` (source_file,
+    file_modified_at, sheet_row, then the record columns)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    return decode_file_rows(files, folder, schema)

@@ -1,0 +1,150 @@
+"""A keyed table kept current batch after batch, with exactly-once commits.
+
+Rows are spread over hash buckets of the key. A batch rewrites only the buckets
+its keys fall into: the stored rows of those buckets are merged with the
+batch's partial rows by the table's merge aggregations and written as a new
+version of each bucket. A small manifest per batch, written last and atomically,
+names the current version of every bucket and any extra values the job carries
+(such as a running maximum). Readers follow the newest manifest, so a batch that
+stopped half-way is invisible, and a batch id at or below the newest manifest is
+recognised as already applied and skipped.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..sources.fs import FileStore
+
+BUCKET = "_bucket"
+
+
+class KeyedStateTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: list[str],
+        schema: T.StructType,
+        merge: Callable[[], list[Column]],
+        buckets: int = 16,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.merge = merge
+        self.buckets = buckets
+        self.store = FileStore(spark)
+
+    # -- manifests ------------------------------------------------------------
+
+    def _manifest_dir(self) -> str:
+        return f"{self.root}/manifests"
+
+    def manifest(self) -> dict:
+        names = [n for n in self.store.list_names(self._manifest_dir()) if n.endswith(".json")]
+        if not names:
+            return {"batch": -1, "buckets": {}, "meta": {}, "batches": []}
+        return json.loads(self.store.read_text(f"{self._manifest_dir()}/{names[-1]}"))
+
+    def last_batch(self) -> int:
+        return int(self.manifest()["batch"])
+
+    # -- reading --------------------------------------------------------------
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _paths(self, manifest: dict, which: list[int] | None = None, table: str = "state") -> list[str]:
+        out = []
+        for b, version in sorted(manifest["buckets"].items(), key=lambda kv: int(kv[0])):
+            if which is None or int(b) in which:
+                out.append(f"{self.root}/{table}/{version}/{BUCKET}={b}")
+        return out
+
+    def read(self, table: str = "state", schema: T.StructType | None = None, which: list[int] | None = None) -> DataFrame:
+        paths = self._paths(self.manifest(), which, table)
+        schema = schema or self.schema
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- writing --------------------------------------------------------------
+
+    def apply(
+        self,
+        batch_id: int,
+        partial: DataFrame,
+        views: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+        meta: Callable[[dict], dict] | None = None,
+        emit: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> bool:
+        """Merges one batch of partial rows (columns of ``schema``). Returns False
+        when the batch was already applied."""
+        current = self.manifest()
+        if batch_id <= int(current["batch"]):
+            return False
+        partial = partial.withColumn(BUCKET, self.bucket_of()).persist()
+        try:
+            # The distinct bucket ids of a batch: at most ``buckets`` values.
+            touched = sorted(r[0] for r in partial.select(BUCKET).distinct().collect())
+            version = f"b{batch_id:012d}"
+            manifest = dict(current)
+            manifest["buckets"] = dict(current["buckets"])
+            if touched:
+                old = self._read_paths(self._paths(current, touched))
+                merged = (
+                    old.unionByName(partial.select(*self.schema.fieldNames(), BUCKET))
+                    .groupBy(BUCKET, *self.keys)
+                    .agg(*self.merge())
+                )
+                out = f"{self.root}/state/{version}"
+                merged.write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+                written = self.spark.read.schema(self.schema).parquet(*[f"{out}/{BUCKET}={b}" for b in touched])
+                for name, view in (views or {}).items():
+                    view(written.withColumn(BUCKET, self.bucket_of())).write.mode("overwrite").partitionBy(BUCKET).parquet(
+                        f"{self.root}/{name}/{version}"
+                    )
+                if emit is not None:
+                    emit(old, written).write.mode("overwrite").parquet(f"{self.root}/emitted/{version}")
+                    manifest["batches"] = list(current.get("batches", [])) + [version]
+                for b in touched:
+                    manifest["buckets"][str(b)] = version
+            manifest["batch"] = batch_id
+            manifest["meta"] = meta(dict(current.get("meta", {}))) if meta else current.get("meta", {})
+            self.store.write_text(f"{self._manifest_dir()}/{batch_id:012d}.json", json.dumps(manifest))
+        finally:
+            partial.unpersist()
+        return True
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        cols = self.schema.fieldNames() + [BUCKET]
+        if not paths:
+            empty = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+            return self.spark.createDataFrame([], empty)
+        return self.spark.read.schema(self.schema).parquet(*paths).withColumn(BUCKET, self.bucket_of()).select(*cols)
+
+    def emitted(self, schema: T.StructType) -> DataFrame:
+        m = self.manifest()
+        paths = [f"{self.root}/emitted/{v}" for v in m.get("batches", [])]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def run_file_stream(
+    spark: SparkSession,
+    source: DataFrame,
+    checkpoint: str,
+    process: Callable[[DataFrame, int], None],
+) -> None:
+    """Runs a streaming source through ``process`` for every micro-batch until the
+    data available at start is consumed; the checkpoint lets a later run resume."""
+    query = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
