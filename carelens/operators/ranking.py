@@ -23,14 +23,20 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "listing_no") ->
 
     Rows are range-partitioned and sorted on the order; each partition's rows are
     numbered locally and shifted by the row count of the partitions before it.
-    The order must be total (end with a unique key) so that both passes over the
-    same shuffle output agree.
+    The partitioned rows are checkpointed (written once to the session's
+    checkpoint folder) so that the counting pass and the numbering pass read the
+    very same partitions. The order should be total (end with a unique key) for
+    the numbering to be reproducible.
     """
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     parts = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _INDEX_BITS))
+        .checkpoint(eager=True)
     )
     sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: bounded by the number of shuffle partitions.

@@ -24,21 +24,31 @@ def local_session(cores: int = 8, app_name: str = "carelens") -> SparkSession:
     )
 
 
-def work_dir(spark: SparkSession) -> str:
-    """A fresh folder for this run under the session's ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, recorded on the context for ``checkpoint()``.
 
-    On a cluster the setting must name a shared folder; the jobs never fall back
-    to a machine-local folder there. A local session without the setting gets a
-    new temporary folder, which is then recorded as its checkpoint folder.
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder. A local
+    session without the setting gets a new temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="carelens-")
         spark.conf.set("spark.checkpoint.dir", base)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession) -> str:
+    """A fresh folder for this run under the session's ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a shared folder; the jobs never fall back
+    to a machine-local folder there. A local session without the setting gets a
+    new temporary folder, which is then recorded as its checkpoint folder.
+    """
+    base = ensure_checkpoint_dir(spark)
     path = base.rstrip("/") + "/run-" + uuid.uuid4().hex[:12]
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
