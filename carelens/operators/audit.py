@@ -117,30 +117,33 @@ def latest_audit_wide(cohort: DataFrame, catalog: DataFrame, positions: list[int
     struct per position (``e_01`` ...), null where the item has no evidence."""
     m = match_catalog(
         cohort, catalog, how="left", evidence_if=cohort["Fecha_Atencion"].isNotNull()
-    )
-    ev = _latest_evidence_struct()
-    aggs = [F.max(_latest_profile_struct()).alias("profile")] + [
-        F.max(F.when(F.col("position") == p, ev)).alias(f"e_{p:02d}") for p in positions
+    ).select("patient", "position", _latest_profile_struct().alias("_profile"), _latest_evidence_struct().alias("_ev"))
+    aggs = [F.max("_profile").alias("profile")] + [
+        F.expr(f"max(CASE WHEN position = {p} THEN _ev END)").alias(f"e_{p:02d}") for p in positions
     ]
     return m.groupBy("patient").agg(*aggs)
 
 
 def count_done(positions: list[int]) -> Column:
-    return sum((F.col(f"e_{p:02d}").isNotNull().cast("long") for p in positions), F.lit(0).cast("long"))
+    return F.expr(" + ".join(f"CAST(e_{p:02d} IS NOT NULL AS BIGINT)" for p in positions) or "CAST(0 AS BIGINT)")
+
+
+def _cell_sql(p: int, date_field: str, blanks: tuple[str, ...]) -> str:
+    e = f"e_{p:02d}"
+    d = f"date_format({e}.{date_field}, 'dd/MM/yyyy')"
+    blank = " OR ".join(["{e}.value IS NULL".format(e=e)] + [f"{e}.value = '{b}'" for b in blanks])
+    return (
+        f"coalesce(CASE WHEN {e} IS NULL THEN NULL WHEN {blank} THEN {d} "
+        f"ELSE concat({d}, ' (', {e}.value, ')') END, '{MISSING_MARK}')"
+    )
 
 
 def layout_latest(wide: DataFrame, positions: list[int], n_items: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 44-column audit report: profile, scores, then one text cell per item
-    (plus any ``keep`` columns of ``wide``)."""
+    (plus any ``keep`` columns of ``wide``). Evidence values are already trimmed."""
     n = n_items or len(positions)
     done = count_done(positions)
-    cells = [
-        F.coalesce(
-            evidence_cell(F.col(f"e_{p:02d}.Fecha_Atencion"), F.col(f"e_{p:02d}.value"), BLANK_VALUES),
-            F.lit(MISSING_MARK),
-        ).alias(item_column(p))
-        for p in positions
-    ]
+    cells = [F.expr(_cell_sql(p, "Fecha_Atencion", BLANK_VALUES)).alias(item_column(p)) for p in positions]
     return wide.select(
         format_dmy("profile.Fecha_Atencion").alias("Fecha_Atencion"),
         F.col("profile.Lote").alias("Lote"),
@@ -265,25 +268,21 @@ def _last_profile_struct() -> Column:
 def first_audit_wide(matches: DataFrame, positions: list[int]) -> DataFrame:
     """One row per raw document with a match: last matched row as profile, first
     match per item. The null-document patient is listed but credited with no item."""
-    ev = _first_evidence_struct()
-    has_id = F.col("Numero_Documento_Paciente").isNotNull()
-    aggs = [F.max(_last_profile_struct()).alias("profile")] + [
-        F.min(F.when((F.col("position") == p) & has_id, ev)).alias(f"e_{p:02d}") for p in positions
+    m = matches.select(
+        "Numero_Documento_Paciente", "position", _last_profile_struct().alias("_profile"), _first_evidence_struct().alias("_ev")
+    )
+    aggs = [F.max("_profile").alias("profile")] + [
+        F.expr(f"min(CASE WHEN position = {p} AND Numero_Documento_Paciente IS NOT NULL THEN _ev END)").alias(f"e_{p:02d}")
+        for p in positions
     ]
-    return matches.groupBy("Numero_Documento_Paciente").agg(*aggs)
+    return m.groupBy("Numero_Documento_Paciente").agg(*aggs)
 
 
 def layout_first(wide: DataFrame, positions: list[int], n_items: int | None = None) -> DataFrame:
     """The 45-column first-evidence report."""
     n = n_items or len(positions)
     done = count_done(positions)
-    cells = [
-        F.coalesce(
-            evidence_cell(F.col(f"e_{p:02d}.service_date"), F.col(f"e_{p:02d}.value"), ("",)),
-            F.lit(MISSING_MARK),
-        ).alias(item_column(p))
-        for p in positions
-    ]
+    cells = [F.expr(_cell_sql(p, "service_date", ("",))).alias(item_column(p)) for p in positions]
     return wide.select(
         format_dmy("profile.service_date").alias("Fecha_Atencion"),
         F.col("profile.Lote").alias("Lote"),
