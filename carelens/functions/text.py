@@ -37,6 +37,12 @@ MONTHS_UPPER = (
     "JULIO", "AGOSTO", "SETIEMBRE", "OCTUBRE", "NOVIEMBRE", "DICIEMBRE",
 )
 
+# Spanish month names in the workbook audit spelling (capitalised, Septiembre).
+MONTHS_FIRST_AUDIT = (
+    "Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio",
+    "Julio", "Agosto", "Septiembre", "Octubre", "Noviembre", "Diciembre",
+)
+
 # Spanish month names in the dashboard spelling (capitalised, Setiembre).
 MONTHS_TITLE = (
     "Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio",
@@ -137,6 +143,28 @@ def month_name_title(month_number: Column) -> Column:
     return F.try_element_at(F.array(*[F.lit(m) for m in MONTHS_TITLE]), month_number)
 
 
+def month_name(month_number: Column, style: str = "latest") -> Column:
+    """Spanish month name: 'latest' spells ENERO .. SETIEMBRE, 'first' spells
+    Enero .. Septiembre, 'dashboard' spells Enero .. Setiembre."""
+    names = {"latest": MONTHS_UPPER, "first": MONTHS_FIRST_AUDIT, "dashboard": MONTHS_TITLE}[style]
+    return F.try_element_at(F.array(*[F.lit(m) for m in names]), month_number)
+
+
+def month_numbers_from_names(names: list[str]) -> list[int]:
+    """Month numbers of Spanish month names in any of the spellings above."""
+    lookup = {}
+    for table in (MONTHS_UPPER, MONTHS_FIRST_AUDIT, MONTHS_TITLE):
+        for i, n in enumerate(table, start=1):
+            lookup[n.upper()] = i
+    out = []
+    for n in names:
+        key = n.strip().upper()
+        if key not in lookup:
+            raise ValueError(f"unknown month name: {n}")
+        out.append(lookup[key])
+    return out
+
+
 def month_number_text(c: str | Column = "Mes") -> Column:
     """Whole month number 1 to 12 from text such as '3', '03', ' 3 ' or '3.0', else null."""
     t = strip(col_(c).cast("string"))

@@ -196,6 +196,21 @@ def audit_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.first_audit(register(spark, data_dir), catalog(spark, data_dir, "first"))
 
 
+def audit_first_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.first_audit_selected(register(spark, data_dir), catalog(spark, data_dir, "first"))
+
+
+def audit_latest_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.filters import AuditSelection
+
+    sel = AuditSelection(id_text=ID_LIST_TEXT)
+    return audits.latest_audit(visits(spark, data_dir), catalog(spark, data_dir, "latest"), sel)
+
+
+def facility_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.facility_item_gaps(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
+
+
 def audit_first_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.first_summary(audit_first(spark, data_dir))
 

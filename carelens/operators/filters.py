@@ -129,6 +129,34 @@ class AuditSelection:
         return out
 
 
+def with_calendar(df: DataFrame, style: str = "latest", date_column: str = "Fecha_Atencion") -> DataFrame:
+    """Adds ``Mes_Num`` and ``Mes_Nombre`` from the service date in the given spelling."""
+    from ..functions.text import month_name
+
+    m = F.month(F.col(date_column))
+    return df.withColumns({"Mes_Num": m, "Mes_Nombre": month_name(m, style)})
+
+
+def filter_month_names(df: DataFrame, names: list[str], date_column: str = "Fecha_Atencion") -> DataFrame:
+    """Rows whose service month, in any year, is one of the named months; none named means no filter."""
+    from ..functions.text import month_numbers_from_names
+
+    if not names:
+        return df
+    return df.where(F.month(F.col(date_column)).isin(month_numbers_from_names(names)))
+
+
+def filter_staff(df: DataFrame, surname: str, given: str = "") -> DataFrame:
+    """Rows of one staff member by trimmed names; an empty given name matches the
+    whole surname. Missing staff columns leave the rows as they are."""
+    if "Apellido_Paterno_Personal" not in df.columns:
+        return df
+    cond = strip("Apellido_Paterno_Personal") == F.lit(surname.strip())
+    if given.strip() and "Nombres_Personal" in df.columns:
+        cond = cond & (strip("Nombres_Personal") == F.lit(given.strip()))
+    return df.where(cond)
+
+
 def ids_in_text(text: str) -> list[str]:
     """Every run of ASCII digits in a free-text list of documents, in order."""
     return re.findall(r"[0-9]+", text or "")

@@ -234,6 +234,29 @@ def first_summary(audit: DataFrame) -> DataFrame:
     return A.first_summary(audit)
 
 
+def first_audit_selected(register: DataFrame, catalog: DataFrame, month: int = 3, band: A.AgeBand = A.ADULT) -> DataFrame:
+    """The first-evidence audit restricted to the busiest cohort facility of the
+    workbooks and one month of any year; other rows are not evidence."""
+    cohort_rows = register.where(band.predicate())
+    fac = (
+        cohort_rows.select(strip("Nombre_Establecimiento").alias("_facility"))
+        .where(F.col("_facility").isNotNull())
+        .groupBy("_facility")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), F.asc("_facility"))
+        .limit(1)
+        .select("_facility")
+    )
+    chosen = cohort_rows.join(F.broadcast(fac), strip("Nombre_Establecimiento") == F.col("_facility"), "left_semi")
+    return first_audit(chosen, catalog, AuditSelection(months=(month,)), band)
+
+
+def facility_item_gaps(visits: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT) -> DataFrame:
+    """Per profile facility and item: cohort patients still lacking the item."""
+    gaps = care_gaps(visits, catalog, band)
+    return gaps.groupBy("facility", "position", "code").agg(F.count(F.lit(1)).alias("patients_missing"))
+
+
 def match_catalog_all(records: DataFrame, catalog: DataFrame, upper_codes: bool) -> DataFrame:
     from ..operators.matching import match_catalog, with_match_keys
 
@@ -395,7 +418,7 @@ FROM service_records s JOIN care_items k
  AND (k.required_value IS NULL OR k.required_value = coalesce({sq.strip('s.Valor_Lab')}, ''))"""
 
 
-def _first_matches_sql() -> str:
+def _first_matches_sql(where: str = "TRUE") -> str:
     return f"""
 fm AS (
   SELECT r.*, k.position, {sq.parse_date_text('r.Fecha_Atencion')} AS service_date,
@@ -403,7 +426,7 @@ fm AS (
   FROM register_rows r JOIN care_items k
     ON k.package = 'first' AND {sq.strip('r.Codigo_Item')} = k.code
    AND (k.required_value IS NULL OR k.required_value = coalesce({sq.strip('r.Valor_Lab')}, ''))
-  WHERE r.Anio_Actual_Paciente BETWEEN 30 AND 59 AND {sq.parse_date_text('r.Fecha_Atencion')} IS NOT NULL),
+  WHERE r.Anio_Actual_Paciente BETWEEN 30 AND 59 AND {sq.parse_date_text('r.Fecha_Atencion')} IS NOT NULL AND ({where})),
 fe AS (
   SELECT *, row_number() OVER (PARTITION BY Numero_Documento_Paciente, position ORDER BY source_file, sheet_row) AS rn
   FROM fm WHERE Numero_Documento_Paciente IS NOT NULL),
@@ -433,12 +456,12 @@ SELECT Numero_Documento_Paciente, source_file, sheet_row, Lote, Num_Pag, Num_Reg
 FROM lp WHERE rn = 1"""
 
 
-def _first_audit_sql() -> str:
+def _first_audit_sql(where: str = "TRUE") -> str:
     items = ",\n       ".join(
         f"coalesce(max(CASE WHEN c.position = {p} THEN c.cell END), '❌') AS {item_column(p)}" for p in range(1, _N + 1)
     )
     return f"""
-WITH {_first_matches_sql()}
+WITH {_first_matches_sql(where)}
 SELECT {sq.dmy('p.service_date')} AS Fecha_Atencion, p.Lote, p.Num_Pag, p.Num_Reg,
        {sq.strip('p.Nombre_Establecimiento')} AS Nombre_Establecimiento, p.Numero_Documento_Paciente,
        p.Apellido_Paterno_Paciente, p.Apellido_Materno_Paciente, p.Nombres_Paciente,
@@ -511,3 +534,19 @@ SELECT row_seq, {sq.strip('Nombre_Establecimiento')} AS Nombre_Establecimiento,
        Fecha_Atencion, month(Fecha_Atencion)::INT AS Mes_Num,
        ['ENERO','FEBRERO','MARZO','ABRIL','MAYO','JUNIO','JULIO','AGOSTO','SETIEMBRE','OCTUBRE','NOVIEMBRE','DICIEMBRE'][month(Fecha_Atencion)] AS Mes_Nombre
 FROM service_records"""
+
+AUDIT_LATEST_ID_LIST_SQL = _latest_audit_sql(
+    f"{sq.strip('Numero_Documento_Paciente')} IN ('00000000', '0000000', '1', '12')"
+)
+
+AUDIT_FIRST_SELECTED_SQL = _first_audit_sql(
+    f"""{sq.strip('r.Nombre_Establecimiento')} = (
+      SELECT {sq.strip('Nombre_Establecimiento')} FROM register_rows
+      WHERE Anio_Actual_Paciente BETWEEN 30 AND 59 AND Nombre_Establecimiento IS NOT NULL
+      GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+    AND month({sq.parse_date_text('r.Fecha_Atencion')}) = 3"""
+)
+
+FACILITY_ITEM_GAPS_SQL = f"""
+SELECT facility, position, code, count(*)::BIGINT AS patients_missing FROM ({CARE_GAPS_LATEST_SQL})
+GROUP BY facility, position, code"""

@@ -153,6 +153,15 @@ def staff_patient_roster(df: DataFrame) -> DataFrame:
     return patient_roster(rows_of_busiest_staff(df))
 
 
+def staff_patients(
+    df: DataFrame, selection: DashboardSelection, surname: str, given: str = ""
+) -> DataFrame:
+    """The dashboard's staff drill-down: the selection, one staff member, then the roster."""
+    from ..operators.filters import filter_staff
+
+    return patient_roster(filter_staff(selection.apply(df), surname, given))
+
+
 def roster_size(df: DataFrame) -> DataFrame:
     def count_docs(frame: DataFrame, name: str) -> DataFrame:
         return frame.select(roster_id().alias("_doc")).where(F.col("_doc").isNotNull()).distinct().agg(

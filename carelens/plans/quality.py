@@ -76,9 +76,18 @@ def patient_id_issues(df: DataFrame) -> DataFrame:
     )
 
 
+MAX_CATALOG_ROWS = 256
+
+
+def _checked(catalog_all: DataFrame) -> DataFrame:
+    """Both care packages, after checking that the table is small enough to broadcast."""
+    if catalog_all.limit(MAX_CATALOG_ROWS + 1).count() > MAX_CATALOG_ROWS:
+        raise ValueError(f"the care-package table holds more than {MAX_CATALOG_ROWS} rows")
+    return catalog_all
+
+
 def _catalog_codes(catalog_all: DataFrame) -> DataFrame:
-    # Both care packages together: a fixed catalog of at most 2 x 64 items.
-    return F.broadcast(catalog_all.select(strip("code").alias("code")).distinct())
+    return F.broadcast(_checked(catalog_all).select(strip("code").alias("code")).distinct())
 
 
 def codes_outside_packages(df: DataFrame, catalog_all: DataFrame) -> DataFrame:
@@ -94,7 +103,7 @@ def code_value_profile(df: DataFrame, catalog_all: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("services")
     )
     rules = F.broadcast(
-        catalog_all.select(
+        _checked(catalog_all).select(
             strip("code").alias("r_code"), F.col("package").alias("r_package"), F.col("required_value").alias("r_req")
         )
     )

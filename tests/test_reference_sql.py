@@ -24,7 +24,13 @@ CASES = {
     "registered_patient_count": (jobs.registered_patient_count, dashboard.REGISTERED_PATIENT_COUNT_SQL),
     "records_for_id_list": (jobs.records_for_id_list, dashboard.RECORDS_FOR_ID_LIST_SQL),
     "base_year": (jobs.base_year, dashboard.BASE_YEAR_SQL),
+    "clean_records": (jobs.clean_records, audits.CLEAN_RECORDS_SQL),
     "audit_latest": (jobs.audit_latest, audits.AUDIT_LATEST_SQL),
+    "audit_latest_id_list": (jobs.audit_latest_id_list, audits.AUDIT_LATEST_ID_LIST_SQL),
+    "audit_first_selected": (jobs.audit_first_selected, audits.AUDIT_FIRST_SELECTED_SQL),
+    "facility_item_gaps": (jobs.facility_item_gaps, audits.FACILITY_ITEM_GAPS_SQL),
+    "audit_latest_csv_export": (jobs.audit_latest_csv_export, audits.AUDIT_LATEST_CSV_EXPORT_SQL),
+    "audit_first_csv_export": (jobs.audit_first_csv_export, audits.AUDIT_FIRST_CSV_EXPORT_SQL),
     "audit_latest_selected": (jobs.audit_latest_selected, audits.AUDIT_LATEST_SELECTED_SQL),
     "audit_latest_summary": (jobs.audit_latest_summary, audits.AUDIT_LATEST_SUMMARY_SQL),
     "audit_latest_scores": (jobs.audit_latest_scores, audits.AUDIT_LATEST_SCORES_SQL),
