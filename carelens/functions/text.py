@@ -168,7 +168,7 @@ def month_numbers_from_names(names: list[str]) -> list[int]:
 def month_number_text(c: str | Column = "Mes") -> Column:
     """Whole month number 1 to 12 from text such as '3', '03', ' 3 ' or '3.0', else null."""
     t = strip(col_(c).cast("string"))
-    as_int = F.when(t.rlike(r"\A[0-9]+(\.0+)?\z"), F.regexp_extract(t, r"\A([0-9]+)", 1).cast("int"))
+    as_int = F.when(t.rlike(r"\A[0-9]+(\.0+)?\z"), F.regexp_extract(t, r"\A([0-9]+)", 1).try_cast("int"))
     return F.when(as_int.between(1, 12), as_int)
 
 
