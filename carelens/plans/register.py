@@ -220,5 +220,5 @@ def ingest_workbook_folder(spark: SparkSession, folder: str, output: str) -> Dat
     returns the written table."""
     from ..sources.workbooks import read_workbooks
 
-    typed_register(read_workbooks(spark, folder)).write.mode("overwrite").parquet(output)
+    typed_register(read_workbooks(spark, folder)).write.parquet(output)
     return spark.read.parquet(output)

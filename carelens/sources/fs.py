@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 class FileStore:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -27,15 +28,14 @@ class FileStore:
         return sorted(s.getPath().getName() for s in self._fs(folder).listStatus(self._path(folder)))
 
     def write_text(self, path: str, text: str) -> None:
-        """Writes a small text file atomically: a temporary file renamed into place."""
+        """Writes a small new text file atomically: a temporary file renamed into place."""
         tmp = path + ".tmp"
         fs = self._fs(path)
         out = fs.create(self._path(tmp), True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if fs.exists(self._path(path)):
-            fs.delete(self._path(path), False)
-        fs.rename(self._path(tmp), self._path(path))
+        if not fs.rename(self._path(tmp), self._path(path)):
+            raise FileExistsError(path)
 
     def read_text(self, path: str) -> str:
         fs = self._fs(path)
@@ -47,9 +47,36 @@ class FileStore:
         return bytes(data).decode("utf-8")
 
     def concatenate(self, sources: list[str], target: str) -> None:
-        """Streams the sources, in order, into one target file (no data passes through Python)."""
+        """Joins the sources, in order, into one new target file.
+
+        File systems that support it (HDFS) join the blocks in place, without
+        copying. Elsewhere the bytes are streamed by the file-system client,
+        never through Python.
+        """
+        fs = self._fs(target)
+        if fs.exists(self._path(target)):
+            raise FileExistsError(target)
+        if not sources:
+            self.write_text(target, "")
+            return
+        if fs.rename(self._path(sources[0]), self._path(target)):
+            rest = sources[1:]
+            if not rest:
+                return
+            array = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(rest))
+            for i, src in enumerate(rest):
+                array[i] = self._path(src)
+            try:
+                fs.concat(self._path(target), array)
+                return
+            except Exception:
+                # No in-place join here: put the first part back and copy instead.
+                fs.rename(self._path(target), self._path(sources[0]))
+        self._copy_concatenate(sources, target)
+
+    def _copy_concatenate(self, sources: list[str], target: str) -> None:
         fs = self._fs(target)
-        out = fs.create(self._path(target), True)
+        out = fs.create(self._path(target), False)
         try:
             for src in sources:
                 stream = self._fs(src).open(self._path(src))

@@ -13,6 +13,7 @@ recognised as already applied and skipped.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,7 +95,8 @@ class KeyedStateTable:
         try:
             # The distinct bucket ids of a batch: at most ``buckets`` values.
             touched = sorted(r[0] for r in partial.select(BUCKET).distinct().collect())
-            version = f"b{batch_id:012d}"
+            # A fresh folder per attempt: a retried batch never overwrites files.
+            version = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
             manifest = dict(current)
             manifest["buckets"] = dict(current["buckets"])
             if touched:
@@ -105,14 +107,14 @@ class KeyedStateTable:
                     .agg(*self.merge())
                 )
                 out = f"{self.root}/state/{version}"
-                merged.write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+                merged.write.partitionBy(BUCKET).parquet(out)
                 written = self.spark.read.schema(self.schema).parquet(*[f"{out}/{BUCKET}={b}" for b in touched])
                 for name, view in (views or {}).items():
-                    view(written.withColumn(BUCKET, self.bucket_of())).write.mode("overwrite").partitionBy(BUCKET).parquet(
+                    view(written.withColumn(BUCKET, self.bucket_of())).write.partitionBy(BUCKET).parquet(
                         f"{self.root}/{name}/{version}"
                     )
                 if emit is not None:
-                    emit(old, written).write.mode("overwrite").parquet(f"{self.root}/emitted/{version}")
+                    emit(old, written).write.parquet(f"{self.root}/emitted/{version}")
                     manifest["batches"] = list(current.get("batches", [])) + [version]
                 for b in touched:
                     manifest["buckets"][str(b)] = version
