@@ -22,7 +22,13 @@ def with_match_keys(df: DataFrame, upper_codes: bool) -> DataFrame:
     )
 
 
+MAX_ITEMS = 64
+
+
 def _catalog_side(catalog: DataFrame) -> DataFrame:
+    # The broadcast side must stay small whatever the catalog holds.
+    if catalog.limit(MAX_ITEMS + 1).count() > MAX_ITEMS:
+        raise ValueError(f"a care package holds at most {MAX_ITEMS} items")
     return F.broadcast(
         catalog.select(
             F.col("position").alias("item_position"),

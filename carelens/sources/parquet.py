@@ -38,13 +38,26 @@ def read_register_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str, package: str) -> DataFrame:
-    """Items of one care package, as (position, code, required_value, label)."""
+    """Items of one care package, as (position, code, required_value, label).
+
+    A package is a fixed list of at most 64 items. It is read once, its size is
+    checked, and it is kept as a small local table, so later plans broadcast it
+    without scanning the file again.
+    """
     cat = spark.read.parquet(path)
-    return (
+    rows = (
         cat.where(F.col("package") == package)
         .select("position", strip_expr("code").alias("code"), "required_value", "label")
-        .dropDuplicates(["position"])
+        .limit(4 * MAX_PACKAGE_SIZE + 1)
+        .collect()
     )
+    by_position = {}
+    for r in rows:
+        by_position.setdefault(r["position"], r)
+    if len(by_position) > MAX_PACKAGE_SIZE:
+        raise ValueError(f"a care package holds at most {MAX_PACKAGE_SIZE} items")
+    schema = "position int, code string, required_value string, label string"
+    return spark.createDataFrame([tuple(by_position[p]) for p in sorted(by_position)], schema)
 
 
 def catalog_items(catalog: DataFrame) -> list[tuple[int, str, str | None, str]]:
