@@ -85,3 +85,28 @@ def refresh_audits(
     return latest_summary.select(F.lit("latest").alias("package"), "patients", "complete", "mean_progress").unionByName(
         first_summary.select(F.lit("first").alias("package"), "patients", "complete", "mean_progress")
     )
+
+
+def _refresh_sql():
+    from . import audits as au
+    from . import dashboard as da
+
+    counts = {
+        "top_rows": da.TOP_ACTIVITIES_SQL,
+        "facility_rows": da.TOP_FACILITIES_SQL,
+        "payer_rows": da.TOP_PAYERS_SQL,
+        "diagnosis_rows": da.DIAGNOSIS_COUNTS_SQL,
+        "staff_rows": da.STAFF_WORKLOAD_TOTAL_SQL,
+        "roster_rows": da.PATIENT_ROSTER_SQL,
+    }
+    extra = ",\n".join(f"(SELECT count(*) FROM ({sql}))::BIGINT AS {name}" for name, sql in counts.items())
+    dashboard_sql = f"SELECT k.*, {extra} FROM ({da.DASHBOARD_KPIS_SQL}) k"
+    audits_sql = (
+        f"SELECT 'latest' AS package, patients, complete, mean_progress FROM ({au.AUDIT_LATEST_SUMMARY_SQL})\n"
+        f"UNION ALL SELECT 'first', patients, complete, mean_progress FROM ({au.AUDIT_FIRST_SUMMARY_SQL})"
+    )
+    return dashboard_sql, audits_sql
+
+
+# Reference SQL (DuckDB): the refresh results restated from the reports' own SQL.
+DASHBOARD_REFRESH_SQL, AUDIT_REFRESH_SQL = _refresh_sql()

@@ -222,3 +222,19 @@ def ingest_workbook_folder(spark: SparkSession, folder: str, output: str) -> Dat
 
     typed_register(read_workbooks(spark, folder)).write.parquet(output)
     return spark.read.parquet(output)
+
+PARSE_DATES_COLUMN_FORMAT_SQL = f"""
+WITH h AS (SELECT source_file, sheet_row, Fecha_Atencion, substr(Fecha_Atencion, 1, 10) AS t FROM register_rows),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_matches(t, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') THEN try_strptime(t, '%Y-%m-%d')::DATE END AS d1,
+    CASE WHEN regexp_matches(t, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') THEN try_strptime(t, '%d/%m/%Y')::DATE END AS d2,
+    CASE WHEN regexp_matches(t, '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}$') THEN try_strptime(t, '%d-%m-%Y')::DATE END AS d3
+  FROM h),
+c AS (
+  SELECT CASE WHEN count(d1) > 0 THEN 'yyyy-MM-dd' WHEN count(d2) > 0 THEN 'dd/MM/yyyy'
+              WHEN count(d3) > 0 THEN 'dd-MM-yyyy' END AS chosen_format FROM p)
+SELECT source_file, sheet_row, Fecha_Atencion,
+       CASE c.chosen_format WHEN 'yyyy-MM-dd' THEN d1 WHEN 'dd/MM/yyyy' THEN d2 WHEN 'dd-MM-yyyy' THEN d3 END AS service_date,
+       c.chosen_format
+FROM p CROSS JOIN c"""

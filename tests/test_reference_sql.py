@@ -3,7 +3,7 @@
 import pytest
 
 from carelens import jobs
-from carelens.plans import audits, dashboard, identity, quality, register, trends
+from carelens.plans import audits, dashboard, identity, quality, refresh, register, trends
 
 from helpers import assert_same, duck, sql_rows
 
@@ -25,6 +25,9 @@ CASES = {
     "records_for_id_list": (jobs.records_for_id_list, dashboard.RECORDS_FOR_ID_LIST_SQL),
     "base_year": (jobs.base_year, dashboard.BASE_YEAR_SQL),
     "clean_records": (jobs.clean_records, audits.CLEAN_RECORDS_SQL),
+    "parse_dates_column_format": (jobs.parse_dates_column_format, register.PARSE_DATES_COLUMN_FORMAT_SQL),
+    "dashboard_refresh": (jobs.dashboard_refresh, refresh.DASHBOARD_REFRESH_SQL),
+    "audit_refresh": (jobs.audit_refresh, refresh.AUDIT_REFRESH_SQL),
     "audit_latest": (jobs.audit_latest, audits.AUDIT_LATEST_SQL),
     "audit_latest_id_list": (jobs.audit_latest_id_list, audits.AUDIT_LATEST_ID_LIST_SQL),
     "audit_first_selected": (jobs.audit_first_selected, audits.AUDIT_FIRST_SELECTED_SQL),
