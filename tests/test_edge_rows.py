@@ -104,3 +104,24 @@ def test_first_audit_over_workbook_rows(spark, first_catalog):
 def test_audit_scores_band_counts_sum_to_patients(visits, latest_catalog):
     s = audits.latest_summary(audits.latest_audit(visits, latest_catalog)).first()
     assert s.complete + s.in_progress + s.critical == s.patients
+
+
+def test_calendar_spellings_and_month_names(visits):
+    from carelens.operators.filters import filter_month_names, with_calendar
+
+    first = {r.row_seq: (r.Mes_Num, r.Mes_Nombre) for r in with_calendar(visits, "first").collect()}
+    latest = {r.row_seq: r.Mes_Nombre for r in with_calendar(visits, "latest").collect()}
+    assert first[1] == (1, "Enero") and latest[3] == "FEBRERO"
+    assert sorted(r.row_seq for r in filter_month_names(visits, ["febrero"]).collect()) == [3, 7, 9]
+    assert filter_month_names(visits, []).count() == 9
+    with pytest.raises(ValueError):
+        filter_month_names(visits, ["Brumario"])
+
+
+def test_staff_drill_down(visits):
+    from carelens.operators.filters import filter_staff
+
+    assert filter_staff(visits, " APE ", "").count() == 9
+    assert filter_staff(visits, "APE", "OTHER").count() == 0
+    roster = dashboard.staff_patients(visits, DashboardSelection(months=(2,)), "APE", "PROF").collect()
+    assert sorted(r.Numero_Documento_Paciente for r in roster) == ["001"]
