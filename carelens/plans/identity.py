@@ -67,20 +67,33 @@ def learn_codes(df: DataFrame) -> DataFrame:
 
 def fill_codes(df: DataFrame, learned: DataFrame) -> DataFrame:
     """Every record with its code filled: the recorded code when present, else the
-    code learned from its description, else null."""
+    code learned from its description, else null.
+
+    Only the records without a code are joined to the learned table, so the bulk
+    of the rows (and any very frequent description among them) is never shuffled
+    for the fill.
+    """
     recorded = clean_code("Codigo_Item")
     has_code = recorded.isNotNull() & (recorded != "")
-    j = df.select(
-        "row_seq", "Descripcion_Item", "Codigo_Item", description_key().alias("description")
-    ).join(learned, "description", "left")
-    return j.select(
+    rows = df.select("row_seq", "Descripcion_Item", "Codigo_Item")
+    coded = rows.where(has_code).select(
+        "row_seq",
+        "Descripcion_Item",
+        "Codigo_Item",
+        recorded.alias("filled_code"),
+        F.lit("recorded").alias("code_source"),
+        F.lit(None).cast("double").alias("confidence"),
+    )
+    missing = rows.where(~has_code | recorded.isNull()).withColumn("description", description_key())
+    filled = missing.join(learned, "description", "left").select(
         "row_seq",
         "Descripcion_Item",
         "Codigo_Item",
-        F.when(has_code, recorded).otherwise(F.col("learned_code")).alias("filled_code"),
-        F.when(has_code, "recorded").when(F.col("learned_code").isNotNull(), "learned").otherwise("unknown").alias("code_source"),
-        F.when(~has_code, F.col("confidence")).alias("confidence"),
+        F.col("learned_code").alias("filled_code"),
+        F.when(F.col("learned_code").isNotNull(), "learned").otherwise("unknown").alias("code_source"),
+        F.col("confidence"),
     )
+    return coded.unionByName(filled)
 
 
 def code_from_description(df: DataFrame) -> DataFrame:

@@ -103,3 +103,14 @@ def test_summary_of_empty_cohort_has_nulls(spark, sf001):
     audit = audits.latest_audit(jobs.visits(spark, sf001), jobs.catalog(spark, sf001, "latest"), band=AgeBand(200, 300))
     s = audits.latest_summary(audit).first()
     assert (s.patients, s.complete, s.mean_progress, s.rating) == (0, 0, None, None)
+
+
+def test_code_fill_keeps_every_record_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    out = jobs.code_from_description(spark, sf001)
+    n = jobs.visits(spark, sf001).count()
+    stats = out.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("row_seq").alias("ids")).first()
+    assert stats.rows == stats.ids == n
+    recorded = out.where(F.col("code_source") == "recorded")
+    assert recorded.where(F.col("filled_code") != F.upper(F.trim("Codigo_Item"))).count() == 0
