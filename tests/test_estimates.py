@@ -62,7 +62,7 @@ def test_age_quartiles_rank_within_one_percent(spark, sf001, con):
         for q, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             target = max(0, int(-(-q * n // 1)) - 1)
             ranks = [i for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(i - target) for i in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
 
 
 def test_sampled_progress_close_to_exact(spark):
