@@ -125,3 +125,14 @@ def test_staff_drill_down(visits):
     assert filter_staff(visits, "APE", "OTHER").count() == 0
     roster = dashboard.staff_patients(visits, DashboardSelection(months=(2,)), "APE", "PROF").collect()
     assert sorted(r.Numero_Documento_Paciente for r in roster) == ["001"]
+
+
+def test_one_month_over_text_dates(spark):
+    from pyspark.sql import functions as F
+
+    reg = edge_register(spark)
+    sel = DashboardSelection(months=(1,)).apply(reg)
+    assert sorted(r.sheet_row - 1 for r in sel.collect()) == [1, 2, 4, 5, 6]
+    # Made-up unreadable dates: no style parses any value, so the date condition is skipped.
+    junk = reg.withColumn("Fecha_Atencion", F.lit("sin fecha"))
+    assert sorted(r.sheet_row - 1 for r in DashboardSelection(months=(1,)).apply(junk).collect()) == [1, 2, 4, 5, 6, 8]
