@@ -20,9 +20,12 @@ from ..sources.parquet import catalog_items, trim_headers
 from .state import KeyedStateTable, run_file_stream
 
 
-def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Service-record files of a folder as a stream, oldest file first."""
-    schema = trim_headers(spark.read.parquet(source_dir)).schema
+def record_stream(
+    spark: SparkSession, source_dir: str, files_per_batch: int = 1, schema: T.StructType | None = None
+) -> DataFrame:
+    """Service-record files of a folder as a stream, oldest file first. Without a
+    schema, the schema of the files already in the folder is used."""
+    schema = schema or trim_headers(spark.read.parquet(source_dir)).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
