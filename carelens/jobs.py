@@ -45,71 +45,88 @@ def catalog(spark: SparkSession, data_dir: str, package: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard indicators with nothing selected."""
     return dashboard.dashboard_kpis(visits(spark, data_dir))
 
 
 def dashboard_kpis_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard indicators for March, limited to March of the base year."""
     return dashboard.dashboard_kpis(visits(spark, data_dir), DashboardSelection(months=(3,)))
 
 
 def dashboard_kpis_two_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard indicators for January and February of every year."""
     return dashboard.dashboard_kpis(visits(spark, data_dir), DashboardSelection(months=(1, 2)))
 
 
 def dashboard_kpis_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard indicators for January with explicit start and end dates."""
     sel = DashboardSelection(months=(1,), start=dt.date(2025, 1, 10), end=dt.date(2025, 1, 20))
     return dashboard.dashboard_kpis(visits(spark, data_dir), sel)
 
 
 def dashboard_kpis_facility_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard indicators for the busiest facility and two item codes as stored."""
     return dashboard.kpis_for_busiest_facility(visits(spark, data_dir), ("99801", "Z019"))
 
 
 def top_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six most frequent activities with chart labels."""
     return dashboard.top_activities(visits(spark, data_dir))
 
 
 def top_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six busiest facilities with chart labels."""
     return dashboard.top_facilities(visits(spark, data_dir))
 
 
 def top_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest payer groups, null and 'None' payers removed after ranking."""
     return dashboard.top_payers(visits(spark, data_dir))
 
 
 def diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services per raw diagnosis type with its readable label."""
     return dashboard.diagnosis_counts(visits(spark, data_dir))
 
 
 def staff_workload_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services per staff member with a grand-total row."""
     return dashboard.staff_workload_total(visits(spark, data_dir))
 
 
 def patient_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered patient list from each document's first record."""
     return dashboard.patient_roster(visits(spark, data_dir))
 
 
 def staff_patient_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient list of the busiest staff member."""
     return dashboard.staff_patient_roster(visits(spark, data_dir))
 
 
 def roster_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster sizes before and after narrowing to the busiest staff member."""
     return dashboard.roster_size(visits(spark, data_dir))
 
 
 def registered_patient_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid patient documents in the whole table."""
     return dashboard.registered_patient_count(visits(spark, data_dir))
 
 
 def records_for_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the documents named in a free-text list."""
     return dashboard.records_for_id_list(visits(spark, data_dir), ID_LIST_TEXT)
 
 
 def dashboard_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choices of the dashboard selectors."""
     return dashboard.dashboard_facets(visits(spark, data_dir))
 
 
 def base_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base year bounding a one-month date selection."""
     return dashboard.base_year_table(visits(spark, data_dir))
 
 
@@ -117,75 +134,92 @@ def base_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records cleaned as the latest-evidence audit reads them."""
     return audits.clean_records(visits(spark, data_dir))
 
 
 def audit_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-evidence care-package audit, one row per cohort patient."""
     return audits.latest_audit(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def audit_latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients, progress bands, mean progress and rating of the latest-evidence audit."""
     return audits.latest_summary(audit_latest(spark, data_dir))
 
 
 def audit_latest_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-evidence audit for the busiest facility in March."""
     return audits.latest_audit_selected(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def audit_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item counts, progress and band per cohort patient."""
     return audits.latest_scores(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def audit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit patients numbered by progress."""
     return audits.ranking(audit_latest(spark, data_dir))
 
 
 def latest_item_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest evidence per cohort patient and item, in long form."""
     from .operators.audit import latest_cohort_records, latest_item_evidence as evidence
 
     return evidence(latest_cohort_records(visits(spark, data_dir)), catalog(spark, data_dir, "latest"))
 
 
 def patient_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most recent cohort record per patient."""
     from .operators.audit import latest_cohort_records, latest_profile
 
     return latest_profile(latest_cohort_records(visits(spark, data_dir)))
 
 
 def match_catalog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service records matched to latest-evidence package items."""
     m = audits.match_catalog_all(visits(spark, data_dir), catalog(spark, data_dir, "latest"), upper_codes=True)
     return m.select("row_seq", "position", "Numero_Documento_Paciente", "Fecha_Atencion", m["value_key"].alias("value"))
 
 
 def item_coverage_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cohort patients with evidence of each item."""
     return audits.item_coverage(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def item_coverage_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item coverage per profile facility."""
     return audits.item_coverage_by_facility(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def care_gaps_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items each cohort patient still lacks."""
     return audits.care_gaps(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def overdue_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items last delivered more than a year before the as-of date."""
     return audits.overdue_items(visits(spark, data_dir), catalog(spark, data_dir, "latest"), AS_OF)
 
 
 def progress_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and mean progress per current age."""
     return audits.progress_by_age(audit_latest(spark, data_dir))
 
 
 def progress_by_sex_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients, mean progress and critical count per sex and payer."""
     return audits.progress_by_sex_payer(audit_latest(spark, data_dir))
 
 
 def sampled_progress_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean progress estimated from a 10% sample of patients."""
     return audits.sampled_progress(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def cohort_patients_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort patients and services per facility and sex."""
     return audits.cohort_patients_by_facility(visits(spark, data_dir))
 
 
@@ -193,14 +227,17 @@ def cohort_patients_by_facility(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def audit_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-evidence care-package audit over the workbook rows."""
     return audits.first_audit(register(spark, data_dir), catalog(spark, data_dir, "first"))
 
 
 def audit_first_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-evidence audit for the busiest workbook facility in March."""
     return audits.first_audit_selected(register(spark, data_dir), catalog(spark, data_dir, "first"))
 
 
 def audit_latest_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-evidence audit for the documents of a free-text list."""
     from .operators.filters import AuditSelection
 
     sel = AuditSelection(id_text=ID_LIST_TEXT)
@@ -208,25 +245,30 @@ def audit_latest_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients lacking each item, per profile facility."""
     return audits.facility_item_gaps(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def audit_first_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients, complete patients and mean progress of the first-evidence audit."""
     return audits.first_summary(audit_first(spark, data_dir))
 
 
 def match_catalog_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook rows matched to first-evidence package items."""
     m = audits.match_catalog_all(register(spark, data_dir), catalog(spark, data_dir, "first"), upper_codes=False)
     return m.select("source_file", "sheet_row", "position", "Numero_Documento_Paciente")
 
 
 def first_item_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First evidence per patient and item, in long form."""
     from .operators.audit import first_item_evidence as evidence
 
     return evidence(audits.first_matches(register(spark, data_dir), catalog(spark, data_dir, "first")))
 
 
 def patient_last_matched_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last matched workbook row per first-evidence patient."""
     from .operators.audit import last_matched_profile
 
     return last_matched_profile(audits.first_matches(register(spark, data_dir), catalog(spark, data_dir, "first")))
@@ -236,22 +278,27 @@ def patient_last_matched_profile(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of records equal in every record column."""
     return quality.duplicate_records(visits(spark, data_dir))
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks and distinct values per record column."""
     return quality.column_quality_profile(visits(spark, data_dir))
 
 
 def patient_id_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct documents per document problem."""
     return quality.patient_id_issues(visits(spark, data_dir))
 
 
 def codes_outside_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item codes in use outside both care packages."""
     return quality.codes_outside_packages(visits(spark, data_dir), spark.read.parquet(table(data_dir, "care_items")))
 
 
 def code_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result values per package code and whether the packages accept them."""
     return quality.code_value_profile(visits(spark, data_dir), spark.read.parquet(table(data_dir, "care_items")))
 
 
@@ -259,46 +306,57 @@ def code_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services, patients and new patients per facility and month."""
     return trends.facility_month_activity(visits(spark, data_dir))
 
 
 def monthly_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly dashboard indicators."""
     return trends.monthly_capture(visits(spark, data_dir))
 
 
 def staff_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services, patients, days and facilities per staff member."""
     return trends.staff_patient_counts(visits(spark, data_dir))
 
 
 def staff_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services and patients per staff member and month."""
     return trends.staff_monthly_workload(visits(spark, data_dir))
 
 
 def payer_mix_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of services per payer within each facility."""
     return trends.payer_mix_by_facility(visits(spark, data_dir))
 
 
 def diagnosis_mix_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services per decoded diagnosis type within each facility."""
     return trends.diagnosis_mix_by_facility(visits(spark, data_dir))
 
 
 def patient_visit_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last visit, visit days and longest gap per patient."""
     return trends.patient_visit_span(visits(spark, data_dir))
 
 
 def repeat_services_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat deliveries within 30 days per item code."""
     return trends.repeat_services_30d(visits(spark, data_dir))
 
 
 def rolling_30d_facility_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 30-day services per facility and day."""
     return trends.rolling_30d_facility_services(visits(spark, data_dir))
 
 
 def facility_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change in services per facility."""
     return trends.facility_month_over_month(visits(spark, data_dir))
 
 
 def patient_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Care episodes per patient, split by gaps over 7 days."""
     return trends.patient_care_episodes(visits(spark, data_dir))
 
 
@@ -306,30 +364,37 @@ def patient_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates_column_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook service dates parsed with one style for the column."""
     return register_plans.parse_dates_column_format(register(spark, data_dir))
 
 
 def parse_dates_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook service dates parsed with the first style that fits each row."""
     return register_plans.parse_dates_per_row(register(spark, data_dir))
 
 
 def id_pattern_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook rows whose document matches a regular expression."""
     return register_plans.id_pattern_records(register(spark, data_dir), ID_PATTERN)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last modification time of the workbook files."""
     return register_plans.source_freshness(register(spark, data_dir))
 
 
 def late_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows entered in a later month's workbook, per file."""
     return register_plans.late_register_rows(register(spark, data_dir))
 
 
 def register_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per facility and month in both exports."""
     return register_plans.register_export_reconciliation(visits(spark, data_dir), register(spark, data_dir))
 
 
 def audit_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month and facility choices of the audit pages."""
     return register_plans.audit_facets(visits(spark, data_dir), DEFAULT_FACILITY_TEXT)
 
 
@@ -337,26 +402,32 @@ def audit_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_patients_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per facility."""
     return approx.approx_patients_by_facility(visits(spark, data_dir))
 
 
 def approx_monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per month."""
     return approx.approx_monthly_patients(visits(spark, data_dir))
 
 
 def approx_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item codes above 1% of the rows."""
     return approx.frequent_codes(visits(spark, data_dir), 0.01)
 
 
 def approx_age_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age quartiles per facility from a quantile sketch."""
     return approx.approx_age_quartiles(visits(spark, data_dir))
 
 
 def patient_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document variants linked into one patient."""
     return identity.patient_identity_links(visits(spark, data_dir), register(spark, data_dir))
 
 
 def code_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing item codes filled from activity descriptions."""
     return identity.code_from_description(visits(spark, data_dir))
 
 
