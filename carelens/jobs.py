@@ -445,6 +445,7 @@ def audit_latest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_first_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the first-evidence audit report and returns the file read back as text."""
     from .session import work_dir
     from .sources.reports import read_report_csv
 
@@ -454,6 +455,7 @@ def audit_first_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the indicators, breakdowns, staff workload and roster; returns their row counts."""
     from .plans.refresh import refresh_dashboard
     from .session import work_dir
 
@@ -461,6 +463,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes both audits, their CSV reports and summaries; returns one summary row per package."""
     from .plans.refresh import refresh_audits
     from .session import work_dir
 
