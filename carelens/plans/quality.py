@@ -3,7 +3,7 @@ problems and the codes and values the care packages see."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,9 +13,27 @@ from ..schema import RECORD_COLUMNS
 from . import sqltext as sq
 
 
+def record_fingerprint(columns: tuple[str, ...], seed: int) -> Column:
+    """A 64-bit hash of the record columns; null flags keep a null in one column
+    from hashing like a value shifted into its neighbour."""
+    parts: list[Column] = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts, F.lit(seed))
+
+
 def duplicate_records(df: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
-    """Groups of rows equal in every record column (nulls equal), with their row_seq span."""
-    g = df.groupBy(*columns).agg(
+    """Groups of rows equal in every record column (nulls equal), with their row_seq span.
+
+    Rows are grouped by a 128-bit fingerprint of the record columns (two 64-bit
+    hashes with different seeds) rather than by the columns themselves, so the
+    shuffle carries 24 bytes per row instead of the whole record. Two different
+    records share a fingerprint with probability about n^2 / 2^129.
+    """
+    keyed = df.select(
+        record_fingerprint(columns, 17).alias("_h1"), record_fingerprint(columns, 91).alias("_h2"), "row_seq"
+    )
+    g = keyed.groupBy("_h1", "_h2").agg(
         F.min("row_seq").alias("first_row_seq"),
         F.count(F.lit(1)).alias("copies"),
         F.max("row_seq").alias("last_row_seq"),

@@ -136,3 +136,21 @@ def test_one_month_over_text_dates(spark):
     # Made-up unreadable dates: no style parses any value, so the date condition is skipped.
     junk = reg.withColumn("Fecha_Atencion", F.lit("sin fecha"))
     assert sorted(r.sheet_row - 1 for r in DashboardSelection(months=(1,)).apply(junk).collect()) == [1, 2, 4, 5, 6, 8]
+
+
+def test_copies_need_equal_values_in_the_same_columns(spark, visits):
+    from pyspark.sql import functions as F
+
+    from carelens.plans.quality import duplicate_records
+
+    base = visits.where(F.col("row_seq") == 1)
+    copy = base.withColumn("row_seq", F.lit(10).cast("long"))
+    # Made-up rows: the same text moved from one column into the next, with a null left behind.
+    shifted = base.withColumn("row_seq", F.lit(11).cast("long")).withColumn("Lote", F.lit(None).cast("string")).withColumn(
+        "Num_Pag", F.lit(None).cast("int")
+    )
+    shifted2 = base.withColumn("row_seq", F.lit(12).cast("long")).withColumn("Apellido_Materno_Personal", F.lit("L1")).withColumn(
+        "Lote", F.lit(None).cast("string")
+    )
+    got = [tuple(r) for r in duplicate_records(base.unionByName(copy).unionByName(shifted).unionByName(shifted2)).collect()]
+    assert got == [(1, 2, 10)]
