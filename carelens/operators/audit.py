@@ -93,14 +93,20 @@ def _latest_profile_struct() -> Column:
         F.col("Num_Pag"),
         F.col("Num_Reg"),
         strip("Nombre_Establecimiento").alias("Nombre_Establecimiento"),
-        full_name(*PATIENT_NAME).alias("Paciente"),
+        *[F.col(c) for c in PATIENT_NAME],
         F.col("Anio_Actual_Paciente"),
         F.col("Genero"),
         F.col("Descripcion_Financiador"),
-        full_name(*STAFF_NAME).alias("Profesional"),
+        *[F.col(c) for c in STAFF_NAME],
     )
 
 
+def joined_name(struct: str, parts: tuple[str, ...]) -> Column:
+    """Name parts of a picked row joined by spaces (null if any part is null),
+    computed once per patient after the aggregation."""
+    return full_name(*[f"{struct}.{p}" for p in parts])
+
+
 def _latest_evidence_struct() -> Column:
     # Latest dated evidence; ties go to the smallest row_seq.
     return F.struct(
@@ -151,11 +157,11 @@ def layout_latest(wide: DataFrame, positions: list[int], n_items: int | None = N
         F.col("profile.Num_Reg").alias("Num_Reg"),
         F.col("profile.Nombre_Establecimiento").alias("Nombre_Establecimiento"),
         F.col("patient").alias("Numero_Documento_Paciente"),
-        F.col("profile.Paciente").alias("Paciente"),
+        joined_name("profile", PATIENT_NAME).alias("Paciente"),
         F.col("profile.Anio_Actual_Paciente").alias("Anio_Actual_Paciente"),
         F.col("profile.Genero").alias("Genero"),
         F.col("profile.Descripcion_Financiador").alias("Descripcion_Financiador"),
-        F.col("profile.Profesional").alias("Profesional"),
+        joined_name("profile", STAFF_NAME).alias("Profesional"),
         done.alias("Realizados"),
         (F.lit(n).cast("long") - done).alias("Faltan"),
         progress(done, n).alias("Avance"),
@@ -201,8 +207,8 @@ def latest_profile(cohort: DataFrame) -> DataFrame:
         F.col("p.Genero").alias("Genero"),
         F.col("p.Descripcion_Financiador").alias("Descripcion_Financiador"),
         F.col("p.Anio_Actual_Paciente").alias("Anio_Actual_Paciente"),
-        F.col("p.Paciente").alias("Paciente"),
-        F.col("p.Profesional").alias("Profesional"),
+        joined_name("p", PATIENT_NAME).alias("Paciente"),
+        joined_name("p", STAFF_NAME).alias("Profesional"),
     )
 
 
@@ -261,7 +267,7 @@ def _last_profile_struct() -> Column:
         F.col("Anio_Actual_Paciente"),
         F.col("Genero"),
         F.col("Descripcion_Financiador"),
-        full_name(*STAFF_NAME).alias("Profesional"),
+        *[F.col(c) for c in STAFF_NAME],
     )
 
 
@@ -296,7 +302,7 @@ def layout_first(wide: DataFrame, positions: list[int], n_items: int | None = No
         F.col("profile.Anio_Actual_Paciente").alias("Anio_Actual_Paciente"),
         F.col("profile.Genero").alias("Genero"),
         F.col("profile.Descripcion_Financiador").alias("Descripcion_Financiador"),
-        F.col("profile.Profesional").alias("Profesional"),
+        joined_name("profile", STAFF_NAME).alias("Profesional"),
         done.alias("Realizados"),
         progress(done, n).alias("Avance"),
         *cells,
