@@ -40,11 +40,6 @@ def matching_format_per_row(c: str | Column = "Fecha_Atencion") -> Column:
     return expr
 
 
-def service_date(c: str | Column = "Fecha_Atencion") -> Column:
-    """Service date of a record: a date column is used as is, text is parsed per row."""
-    return parse_date_per_row(c)
-
-
 def format_dmy(c: str | Column, sep: str = "/") -> Column:
     return F.date_format(col_(c), f"dd{sep}MM{sep}yyyy")
 

@@ -44,7 +44,7 @@ def read_catalog(spark: SparkSession, path: str, package: str) -> DataFrame:
     checked, and it is kept as a small local table, so later plans broadcast it
     without scanning the file again.
     """
-    cat = spark.read.parquet(path)
+    cat = require_columns(spark.read.parquet(path), ["package", "position", "code", "required_value", "label"], path)
     rows = (
         cat.where(F.col("package") == package)
         .select("position", strip_expr("code").alias("code"), "required_value", "label")

@@ -1,7 +1,5 @@
 """Estimates against exact answers computed by DuckDB over the same tables."""
 
-import os
-
 import pytest
 
 from carelens import jobs
@@ -65,8 +63,7 @@ def test_age_quartiles_rank_within_one_percent(spark, sf001, con):
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
 
 
-def test_sampled_progress_close_to_exact(spark):
-    sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_sampled_progress_close_to_exact(spark, sf01):
     exact = jobs.audit_latest_summary(spark, sf01).first()
     est = jobs.sampled_progress_estimate(spark, sf01).first()
     assert 0 < est.sampled < exact.patients
