@@ -79,7 +79,8 @@ class DashboardSelection:
         if col not in out.columns:
             return out
         if isinstance(whole.schema[col].dataType, StringType):
-            fmt = choose_date_format(whole, col)
+            # The style is chosen over the rows the other choices kept.
+            fmt = choose_date_format(out, col)
             out = out.crossJoin(F.broadcast(fmt)).withColumn(
                 "_sel_date", parse_with_chosen_format(F.col(col), F.col("chosen_format"))
             )
