@@ -84,3 +84,31 @@ def test_new_patients_emitted_once(spark, sf0001, arrivals):
     got = stream_jobs.stream_new_patients(spark, src, work)
     ids = [r.id for r in got.collect()]
     assert len(ids) == len(set(ids)) == dashboard.registered_patient_count(jobs.visits(spark, sf0001)).first().patients
+
+
+def test_daily_counts_with_lateness_match_a_sequential_scan(spark, sf0001, arrivals):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    ws = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+    t = pq.read_table(f"{sf0001}/service_records.parquet", columns=["row_seq", "Nombre_Establecimiento", "Fecha_Atencion"])
+    rows = sorted(zip(*[t.column(i).to_pylist() for i in range(3)]), key=lambda r: r[0])
+    latest, days, late = None, {}, {}
+    for _, fac, d in rows:
+        fac = fac.strip(ws) if fac is not None else None
+        is_late = d is None or (latest is not None and (latest - d) > dt.timedelta(days=31))
+        late[fac] = late.get(fac, 0) + int(is_late)
+        if not is_late:
+            days[(fac, d)] = days.get((fac, d), 0) + 1
+        if d is not None and (latest is None or d > latest):
+            latest = d
+    expected = {(f, d, n, None) for (f, d), n in days.items()} | {(f, None, None, n) for f, n in late.items()}
+
+    work = tempfile.mkdtemp(prefix="run-stream-")
+    src = os.path.join(work, "in")
+    _land(arrivals[:2], src, 0)
+    stream_jobs.stream_facility_day_counts(spark, src, work)
+    _land(arrivals[2:], src, 2)
+    got = {tuple(r) for r in stream_jobs.stream_facility_day_counts(spark, src, work).collect()}
+    assert got == expected
