@@ -105,6 +105,11 @@ def staff_patient_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.staff_patient_roster(visits(spark, data_dir))
 
 
+def staff_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard indicators narrowed to the busiest staff member."""
+    return dashboard.staff_dashboard_kpis(visits(spark, data_dir))
+
+
 def roster_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster sizes before and after narrowing to the busiest staff member."""
     return dashboard.roster_size(visits(spark, data_dir))

@@ -153,6 +153,11 @@ def staff_patient_roster(df: DataFrame) -> DataFrame:
     return patient_roster(rows_of_busiest_staff(df))
 
 
+def staff_dashboard_kpis(df: DataFrame) -> DataFrame:
+    """The dashboard indicators over the rows of the busiest staff member."""
+    return dashboard_kpis(rows_of_busiest_staff(df))
+
+
 def staff_patients(
     df: DataFrame, selection: DashboardSelection, surname: str, given: str = ""
 ) -> DataFrame:
@@ -211,9 +216,9 @@ def base_year_table(df: DataFrame) -> DataFrame:
 _VID = sq.valid_id()
 
 
-def _kpi_sql(where: str) -> str:
+def _kpi_sql(where: str, source: str = "service_records") -> str:
     return f"""
-WITH sel AS (SELECT *, {_VID} AS vid FROM service_records WHERE {where})
+WITH sel AS (SELECT *, {_VID} AS vid FROM {source} WHERE {where})
 SELECT count(*)::BIGINT AS services,
        count(DISTINCT vid)::BIGINT AS patients,
        count(DISTINCT CASE WHEN upper(Id_Condicion_Servicio) = 'N' THEN vid END)::BIGINT AS new_patients,
@@ -306,6 +311,8 @@ _STAFF_ROWS = f"""(
 
 STAFF_PATIENT_ROSTER_SQL = _ROSTER_BODY.format(source=_STAFF_ROWS)
 
+STAFF_DASHBOARD_KPIS_SQL = _kpi_sql("TRUE", f"{_STAFF_ROWS} x")
+
 ROSTER_SIZE_SQL = f"""
 SELECT (SELECT count(DISTINCT Numero_Documento_Paciente) FROM service_records
         WHERE regexp_matches(Numero_Documento_Paciente, '^\\p{{Nd}}+$'))::BIGINT AS all_patients,

@@ -21,6 +21,7 @@ CASES = {
     "patient_roster": (jobs.patient_roster, dashboard.PATIENT_ROSTER_SQL),
     "staff_patient_roster": (jobs.staff_patient_roster, dashboard.STAFF_PATIENT_ROSTER_SQL),
     "roster_size": (jobs.roster_size, dashboard.ROSTER_SIZE_SQL),
+    "staff_dashboard_kpis": (jobs.staff_dashboard_kpis, dashboard.STAFF_DASHBOARD_KPIS_SQL),
     "registered_patient_count": (jobs.registered_patient_count, dashboard.REGISTERED_PATIENT_COUNT_SQL),
     "records_for_id_list": (jobs.records_for_id_list, dashboard.RECORDS_FOR_ID_LIST_SQL),
     "base_year": (jobs.base_year, dashboard.BASE_YEAR_SQL),
