@@ -16,7 +16,6 @@ from ..functions.text import (
     roster_id,
     short_label,
     strip,
-    valid_id,
 )
 from ..operators.filters import DashboardSelection, base_year, filter_id_list, staff_condition
 from ..operators.indicators import distinct_valid_patients, patient_counts
