@@ -30,6 +30,16 @@ def base_year(df: DataFrame) -> DataFrame:
     )
 
 
+def service_date_column(df: DataFrame) -> str | None:
+    """The service-date column of an export: the first whose lower-cased name
+    contains 'fecha' and not 'regla' (the last-period date)."""
+    for c in df.columns:
+        low = c.lower()
+        if "fecha" in low and "regla" not in low:
+            return c
+    return None
+
+
 def choose_date_format(df: DataFrame, column: str) -> DataFrame:
     """One row: the first date style that parses at least one value of the column."""
     head = date_head(column)
@@ -59,7 +69,7 @@ class DashboardSelection:
     start: dt.date | None = None
     end: dt.date | None = None
     year: int | None = None
-    date_column: str = "Fecha_Atencion"
+    date_column: str | None = None
 
     def apply(self, df: DataFrame) -> DataFrame:
         out = df
@@ -75,8 +85,8 @@ class DashboardSelection:
         return out
 
     def _date_range(self, whole: DataFrame, out: DataFrame, month: int) -> DataFrame:
-        col = self.date_column
-        if col not in out.columns:
+        col = self.date_column or service_date_column(whole)
+        if col is None or col not in out.columns:
             return out
         if isinstance(whole.schema[col].dataType, StringType):
             # The style is chosen over the rows the other choices kept.

@@ -154,3 +154,11 @@ def test_copies_need_equal_values_in_the_same_columns(spark, visits):
     )
     got = [tuple(r) for r in duplicate_records(base.unionByName(copy).unionByName(shifted).unionByName(shifted2)).collect()]
     assert got == [(1, 2, 10)]
+
+
+def test_service_date_column_is_found_by_name(spark):
+    from carelens.operators.filters import service_date_column
+
+    df = spark.createDataFrame([(1, "2026-01-01", "2026-01-02")], "id int, Fecha_Ultima_Regla string, fecha_atencion string")
+    assert service_date_column(df) == "fecha_atencion"
+    assert service_date_column(df.drop("fecha_atencion")) is None
