@@ -22,11 +22,17 @@ DEFAULT_BASE_YEAR = 2026
 
 
 def base_year(df: DataFrame) -> DataFrame:
-    """One row: the smallest non-null ``Anio``, or 2026 when there is none."""
+    """One row: the smallest non-null ``Anio``, or 2026 when there is none, when
+    the column is absent, or when some value is not a whole number."""
     if "Anio" not in df.columns:
         return df.sparkSession.range(1).select(F.lit(DEFAULT_BASE_YEAR).alias("base_year"))
+    year = F.col("Anio").try_cast("int")
+    bad = F.count_if(F.col("Anio").isNotNull() & year.isNull())
+    # A year that does not read as a whole number makes the column unusable.
     return df.agg(
-        F.coalesce(F.min(F.col("Anio").cast("int")), F.lit(DEFAULT_BASE_YEAR)).alias("base_year")
+        F.when(bad > 0, F.lit(DEFAULT_BASE_YEAR))
+        .otherwise(F.coalesce(F.min(year), F.lit(DEFAULT_BASE_YEAR)))
+        .alias("base_year")
     )
 
 

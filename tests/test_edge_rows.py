@@ -162,3 +162,14 @@ def test_service_date_column_is_found_by_name(spark):
     df = spark.createDataFrame([(1, "2026-01-01", "2026-01-02")], "id int, Fecha_Ultima_Regla string, fecha_atencion string")
     assert service_date_column(df) == "fecha_atencion"
     assert service_date_column(df.drop("fecha_atencion")) is None
+
+
+def test_base_year_rules(spark, visits):
+    from carelens.operators.filters import base_year
+
+    assert base_year(visits).first().base_year == 2026
+    assert base_year(visits.drop("Anio")).first().base_year == 2026
+    assert base_year(visits.limit(0)).first().base_year == 2026
+    texts = spark.createDataFrame([("2025",), ("dos mil",)], "Anio string")
+    assert base_year(texts).first().base_year == 2026
+    assert base_year(spark.createDataFrame([("2025",), ("2027",)], "Anio string")).first().base_year == 2025
