@@ -1,6 +1,6 @@
 """Care-package audits: which catalog items each patient received, and when.
 
-Both audits are planned as a single hash aggregation per patient. Each item is a
+Both audits are planned as a single aggregation per patient. Each item is a
 ``max``/``min`` of an ordering struct, which Spark combines map-side before the
 shuffle, so a patient key holding a large share of the rows (the placeholder
 document, or the null-ID patient) is reduced on every executor first and never
@@ -81,12 +81,12 @@ def latest_cohort_records(visits: DataFrame, band: AgeBand = ADULT) -> DataFrame
 
 
 def _latest_profile_struct() -> Column:
-    # Most recent row: a null date counts as most recent, then the latest date,
-    # then the smallest row_seq (hence the negated sequence).
+    # Taken with ``min``: an undated row first (a null date counts as most
+    # recent), then the latest date (days negated), then the smallest row_seq.
+    # row_seq may be any orderable value, such as (file, row index).
     return F.struct(
-        F.col("Fecha_Atencion").isNull().alias("k_undated"),
-        F.col("Fecha_Atencion").alias("k_date"),
-        (-F.col("row_seq")).alias("k_seq"),
+        F.col("Fecha_Atencion").isNotNull().alias("k_dated"),
+        (-F.unix_date("Fecha_Atencion")).alias("k_age"),
         F.col("row_seq"),
         F.col("Fecha_Atencion"),
         F.col("Lote"),
@@ -108,10 +108,10 @@ def joined_name(struct: str, parts: tuple[str, ...]) -> Column:
 
 
 def _latest_evidence_struct() -> Column:
-    # Latest dated evidence; ties go to the smallest row_seq.
+    # Taken with ``min``: the latest dated evidence (days negated), ties to the
+    # smallest row_seq.
     return F.struct(
-        F.col("Fecha_Atencion").alias("k_date"),
-        (-F.col("row_seq")).alias("k_seq"),
+        (-F.unix_date("Fecha_Atencion")).alias("k_age"),
         F.col("row_seq"),
         F.col("Fecha_Atencion"),
         F.col("value_key").alias("value"),
@@ -124,8 +124,8 @@ def latest_audit_wide(cohort: DataFrame, catalog: DataFrame, positions: list[int
     m = match_catalog(
         cohort, catalog, how="left", evidence_if=cohort["Fecha_Atencion"].isNotNull()
     ).select("patient", "position", _latest_profile_struct().alias("_profile"), _latest_evidence_struct().alias("_ev"))
-    aggs = [F.max("_profile").alias("profile")] + [
-        F.expr(f"max(CASE WHEN position = {p} THEN _ev END)").alias(f"e_{p:02d}") for p in positions
+    aggs = [F.min("_profile").alias("profile")] + [
+        F.expr(f"min(CASE WHEN position = {p} THEN _ev END)").alias(f"e_{p:02d}") for p in positions
     ]
     return m.groupBy("patient").agg(*aggs)
 
@@ -186,7 +186,7 @@ def latest_scores(wide: DataFrame, positions: list[int], n_items: int | None = N
 def latest_item_evidence(cohort: DataFrame, catalog: DataFrame) -> DataFrame:
     """Long form: one row per cohort patient and item with the latest dated evidence."""
     m = match_catalog(cohort, catalog, how="inner", evidence_if=cohort["Fecha_Atencion"].isNotNull())
-    best = m.groupBy("patient", "position").agg(F.max(_latest_evidence_struct()).alias("e"))
+    best = m.groupBy("patient", "position").agg(F.min(_latest_evidence_struct()).alias("e"))
     return best.select(
         F.col("patient").alias("Numero_Documento_Paciente"),
         F.col("position"),
@@ -198,7 +198,7 @@ def latest_item_evidence(cohort: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def latest_profile(cohort: DataFrame) -> DataFrame:
     """Most recent cohort row per patient (null dates count as most recent)."""
-    best = cohort.groupBy("patient").agg(F.max(_latest_profile_struct()).alias("p"))
+    best = cohort.groupBy("patient").agg(F.min(_latest_profile_struct()).alias("p"))
     return best.select(
         F.col("patient").alias("Numero_Documento_Paciente"),
         F.col("p.row_seq").alias("row_seq"),

@@ -27,9 +27,20 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     return df
 
 
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Adds ``row_seq`` as (file path, row index within the file) when the export
+    has no register sequence of its own: an orderable stand-in for file order
+    that does not depend on how the files are split into partitions."""
+    if any(c.strip() == "row_seq" for c in df.columns):
+        return df
+    return df.withColumn(
+        "row_seq", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    )
+
+
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
     """Service records from Parquet with trimmed headers. A missing path fails the job."""
-    return trim_headers(spark.read.parquet(path))
+    return trim_headers(with_file_order(spark.read.parquet(path)))
 
 
 def read_register_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -89,7 +89,7 @@ def kpis_from_state(state: DataFrame) -> DataFrame:
 def _audit_table(spark: SparkSession, work: str, wide_schema: T.StructType) -> KeyedStateTable:
     names = [f.name for f in wide_schema.fields if f.name != "patient"]
     return KeyedStateTable(
-        spark, f"{work}/audit_state", ["patient"], wide_schema, lambda: [F.max(n).alias(n) for n in names]
+        spark, f"{work}/audit_state", ["patient"], wide_schema, lambda: [F.min(n).alias(n) for n in names]
     )
 
 
@@ -99,8 +99,8 @@ def stream_latest_audit(
     """Upserts, batch after batch, the audit rows of the patients a batch touches.
 
     The per-patient state is the audit before layout: the most recent profile row
-    and the latest evidence of each item, each a maximum of an ordering struct.
-    Maxima merge, so a touched patient's new state is the maximum of the stored
+    and the latest evidence of each item, each a minimum of an ordering struct.
+    Minima merge, so a touched patient's new state is the minimum of the stored
     state and the batch's partial state, and equals the audit over all records
     received so far. The laid-out audit rows are written beside the state for the
     same buckets.

@@ -37,3 +37,21 @@ def test_oversized_catalog_is_refused(spark):
     spark.createDataFrame(rows, "package string, position int, code string, required_value string, label string").write.parquet(path)
     with pytest.raises(ValueError, match="at most 64"):
         read_catalog(spark, path, "latest")
+
+
+def test_exports_without_a_sequence_use_file_order(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from carelens.plans import audits
+    from helpers import rows_of, sort_key
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-src-"), "records")
+    full = read_visits(spark, f"{sf0001}/service_records.parquet")
+    full.repartitionByRange(3, "row_seq").sortWithinPartitions("row_seq").drop("row_seq").write.parquet(folder)
+    bare = read_visits(spark, folder)
+    assert bare.schema["row_seq"].dataType.typeName() == "struct"
+    cat = read_catalog(spark, f"{sf0001}/care_items.parquet", "latest")
+    a = sorted(rows_of(audits.latest_audit(full, cat)), key=sort_key)
+    b = sorted(rows_of(audits.latest_audit(bare, cat)), key=sort_key)
+    assert a == b
+    assert bare.agg(F.count_distinct("row_seq")).first()[0] == full.count()
