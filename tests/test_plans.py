@@ -76,3 +76,14 @@ def test_report_properties(spark, sf001):
     assert s.complete + s.in_progress + s.critical == s.patients == scores.count()
     gaps = jobs.care_gaps_latest(spark, sf001).count()
     assert gaps == scores.agg(F.sum("Faltan")).first()[0]
+
+
+def test_each_audit_shuffles_its_records_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (jobs.audit_latest(spark, sf001), jobs.audit_first(spark, sf001)):
+            plan = _plan(df)
+            assert plan.count("Exchange hashpartitioning") == 1, plan
+            assert "BroadcastExchange" in plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
