@@ -309,3 +309,52 @@ def stream_register_ingest(spark: SparkSession, folder: str, output: str, checkp
     )
     query.awaitTermination()
     return spark.read.parquet(output)
+
+
+# -- first-evidence audit kept current as workbooks land ----------------------
+
+
+def stream_first_audit(
+    spark: SparkSession, folder: str, catalog: DataFrame, work: str, files_per_batch: int = 50, band: A.AgeBand = A.ADULT
+) -> tuple[KeyedStateTable, list[int]]:
+    """Upserts the first-evidence audit as workbook files land in ``folder``.
+
+    The per-patient state holds the last matched row in file order (a maximum)
+    and the first match of each item (minima); both merge across batches, so the
+    stored audit equals the audit over every workbook received so far.
+    """
+    from ..sources.workbooks import decode_file_rows
+
+    items = catalog_items(catalog)
+    positions = [p for p, _, _, _ in items]
+    binary = "path string, modificationTime timestamp, length long, content binary"
+    empty = spark.createDataFrame([], binary)
+    probe = A.first_audit_wide(A.first_matches(A.first_cohort_records(decode_file_rows(empty, folder), band), catalog), positions)
+    names = [f.name for f in probe.schema.fields if f.name != "Numero_Documento_Paciente"]
+    table = KeyedStateTable(
+        spark,
+        f"{work}/first_audit_state",
+        ["Numero_Documento_Paciente"],
+        probe.schema,
+        lambda: [F.max(n).alias(n) if n == "profile" else F.min(n).alias(n) for n in names],
+    )
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(binary)
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(folder)
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = decode_file_rows(batch, folder)
+        partial = A.first_audit_wide(A.first_matches(A.first_cohort_records(rows, band), catalog), positions)
+        table.apply(batch_id, partial)
+
+    run_file_stream(spark, files, f"{work}/first_audit_checkpoint", process)
+    return table, positions
+
+
+def stored_first_audit(table: KeyedStateTable, positions: list[int]) -> DataFrame:
+    return A.layout_first(table.read(), positions)
