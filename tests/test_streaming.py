@@ -112,3 +112,49 @@ def test_daily_counts_with_lateness_match_a_sequential_scan(spark, sf0001, arriv
     _land(arrivals[2:], src, 2)
     got = {tuple(r) for r in stream_jobs.stream_facility_day_counts(spark, src, work).collect()}
     assert got == expected
+
+
+def _sheet_cells(rec):
+    from carelens.schema import RECORD_FIELDS
+
+    cells = []
+    for i, (name, dtype) in enumerate(RECORD_FIELDS):
+        ref = (chr(65 + i) if i < 26 else "A" + chr(65 + i - 26)) + "{r}"
+        v = rec[name]
+        if v is None:
+            continue
+        if dtype.typeName() == "integer":
+            cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+        else:
+            text = str(v).replace("&", "&amp;").replace("<", "&lt;")
+            cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
+    return cells
+
+
+def test_first_audit_upserts_as_workbooks_land(spark, sf0001):
+    from fixture_rows import edge_register
+    from test_files import _workbook
+
+    from carelens.schema import RECORD_COLUMNS
+    from carelens.sources.workbooks import read_workbooks
+
+    rows = [r.asDict() for r in edge_register(spark).collect()]
+    work = tempfile.mkdtemp(prefix="run-stream-")
+    folder = os.path.join(work, "exports", "2026-02")
+    os.makedirs(folder)
+    cat = jobs.catalog(spark, sf0001, "first")
+
+    def land(name, part, t):
+        path = os.path.join(folder, name)
+        with open(path, "wb") as f:
+            f.write(_workbook(list(RECORD_COLUMNS), [(r["sheet_row"], _sheet_cells(r)) for r in part]))
+        os.utime(path, (t, t))
+
+    land("E01_202602_a.xlsx", rows[:5], 1_700_000_000)
+    stream_jobs.stream_first_audit(spark, os.path.join(work, "exports"), cat, work)
+    land("E01_202602_b.xlsx", rows[5:], 1_700_000_100)
+    table, positions = stream_jobs.stream_first_audit(spark, os.path.join(work, "exports"), cat, work)
+    expected = audits.first_audit(read_workbooks(spark, os.path.join(work, "exports")), cat)
+    got = stream_jobs.stored_first_audit(table, positions)
+    assert _same(got, expected)
+    assert {r.Numero_Documento_Paciente: r.Realizados for r in got.collect()} == {"001": 2, "AB5": 1, None: 0}
