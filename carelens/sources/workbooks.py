@@ -18,7 +18,10 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +35,10 @@ _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)")
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 
+# The decoder runs in Python workers, which need not have this package
+# installed: its functions travel with the task by value instead of by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Columns that keep the text the sheet shows; numeric cells there are read as
 # spreadsheet serial dates.
 DATE_TEXT_COLUMNS = ("Fecha_Atencion",)
