@@ -19,6 +19,10 @@ from ..operators.indicators import capture_ratio, condition_flag
 from ..sources.parquet import catalog_items, trim_headers
 from .state import KeyedStateTable, run_file_stream
 
+# Hash buckets of every state table: a batch rewrites the buckets its keys touch.
+# Raise it for very large state so that each bucket rewrite stays small.
+STATE_BUCKETS = 16
+
 
 def record_stream(
     spark: SparkSession, source_dir: str, files_per_batch: int = 1, schema: T.StructType | None = None
@@ -52,6 +56,7 @@ def _kpi_table(spark: SparkSession, work: str) -> KeyedStateTable:
         ["vid"],
         KPI_STATE,
         lambda: [F.sum("rows").alias("rows"), F.max("n").alias("n"), F.max("c").alias("c")],
+        buckets=STATE_BUCKETS,
     )
 
 
@@ -89,7 +94,8 @@ def kpis_from_state(state: DataFrame) -> DataFrame:
 def _audit_table(spark: SparkSession, work: str, wide_schema: T.StructType) -> KeyedStateTable:
     names = [f.name for f in wide_schema.fields if f.name != "patient"]
     return KeyedStateTable(
-        spark, f"{work}/audit_state", ["patient"], wide_schema, lambda: [F.min(n).alias(n) for n in names]
+        spark, f"{work}/audit_state", ["patient"], wide_schema, lambda: [F.min(n).alias(n) for n in names],
+        buckets=STATE_BUCKETS,
     )
 
 
@@ -164,7 +170,7 @@ NEW_PATIENTS = T.StructType(
 
 def stream_new_patients(spark: SparkSession, source_dir: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """Emits each valid patient once, from its first row in register order."""
-    table = KeyedStateTable(spark, f"{work}/first_seen", ["id"], FIRST_SEEN, lambda: [F.min("first").alias("first")])
+    table = KeyedStateTable(spark, f"{work}/first_seen", ["id"], FIRST_SEEN, lambda: [F.min("first").alias("first")], buckets=STATE_BUCKETS)
 
     def emit(old: DataFrame, merged: DataFrame) -> DataFrame:
         fresh = merged.join(old.select("id"), "id", "left_anti")
@@ -243,6 +249,7 @@ def stream_facility_day_counts(
         ["facility", "day"],
         DAY_COUNTS,
         lambda: [F.sum("services").alias("services"), F.sum("late_rows").alias("late_rows")],
+        buckets=STATE_BUCKETS,
     )
     pieces = max(1, spark.sparkContext.defaultParallelism)
 
@@ -337,6 +344,7 @@ def stream_first_audit(
         ["Numero_Documento_Paciente"],
         probe.schema,
         lambda: [F.max(n).alias(n) if n == "profile" else F.min(n).alias(n) for n in names],
+        buckets=STATE_BUCKETS,
     )
     files = (
         spark.readStream.format("binaryFile")
