@@ -197,10 +197,11 @@ def latest_item_evidence(cohort: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def latest_profile(cohort: DataFrame) -> DataFrame:
-    """Most recent cohort row per patient (null dates count as most recent)."""
-    best = cohort.groupBy("patient").agg(F.min(_latest_profile_struct()).alias("p"))
+    """Most recent cohort row per document as recorded (null dates count as most recent;
+    rows without a document are one patient)."""
+    best = cohort.groupBy("Numero_Documento_Paciente").agg(F.min(_latest_profile_struct()).alias("p"))
     return best.select(
-        F.col("patient").alias("Numero_Documento_Paciente"),
+        "Numero_Documento_Paciente",
         F.col("p.row_seq").alias("row_seq"),
         F.col("p.Fecha_Atencion").alias("Fecha_Atencion"),
         F.col("p.Nombre_Establecimiento").alias("Nombre_Establecimiento"),

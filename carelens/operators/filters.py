@@ -164,14 +164,12 @@ def filter_month_names(df: DataFrame, names: list[str], date_column: str = "Fech
 
 
 def filter_staff(df: DataFrame, surname: str, given: str = "") -> DataFrame:
-    """Rows of one staff member by trimmed names; an empty given name matches the
-    whole surname. Missing staff columns leave the rows as they are."""
-    if "Apellido_Paterno_Personal" not in df.columns:
-        return df
-    cond = strip("Apellido_Paterno_Personal") == F.lit(surname.strip())
-    if given.strip() and "Nombres_Personal" in df.columns:
-        cond = cond & (strip("Nombres_Personal") == F.lit(given.strip()))
-    return df.where(cond)
+    """Rows of one staff member by trimmed names; an empty name matches all. Each
+    name applies where its column exists; without both columns the rows stay as they are."""
+    for column, name in (("Apellido_Paterno_Personal", surname), ("Nombres_Personal", given)):
+        if column in df.columns and name.strip():
+            df = df.where(strip(column) == F.lit(name.strip()))
+    return df
 
 
 def ids_in_text(text: str) -> list[str]:

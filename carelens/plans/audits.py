@@ -351,8 +351,11 @@ WITH {_latest_evidence_sql()}
 SELECT patient AS Numero_Documento_Paciente, position, row_seq, Fecha_Atencion, cell FROM best"""
 
 PATIENT_LATEST_PROFILE_SQL = f"""
-WITH {_latest_evidence_sql()}
-SELECT patient AS Numero_Documento_Paciente, row_seq, Fecha_Atencion,
+WITH prof AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY Numero_Documento_Paciente ORDER BY Fecha_Atencion DESC NULLS FIRST, row_seq) AS rn
+  FROM service_records WHERE Anio_Actual_Paciente BETWEEN 30 AND 59)
+SELECT Numero_Documento_Paciente, row_seq, Fecha_Atencion,
        {sq.strip('Nombre_Establecimiento')} AS Nombre_Establecimiento, Genero, Descripcion_Financiador,
        Anio_Actual_Paciente,
        Apellido_Paterno_Paciente || ' ' || Apellido_Materno_Paciente || ' ' || Nombres_Paciente AS Paciente,

@@ -22,18 +22,18 @@ def record_fingerprint(columns: tuple[str, ...], seed: int) -> Column:
     return F.xxhash64(*parts, F.lit(seed))
 
 
-def duplicate_records(df: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+def duplicate_records(
+    df: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS, fingerprint: Column | None = None
+) -> DataFrame:
     """Groups of rows equal in every record column (nulls equal), with their row_seq span.
 
-    Rows are grouped by a 128-bit fingerprint of the record columns (two 64-bit
-    hashes with different seeds) rather than by the columns themselves, so the
-    shuffle carries 24 bytes per row instead of the whole record. Two different
-    records share a fingerprint with probability about n^2 / 2^129.
+    A 64-bit fingerprint first finds the rows that may have a copy, so only those
+    are shuffled whole; they are then grouped by the record columns themselves,
+    and different records never merge.
     """
-    keyed = df.select(
-        record_fingerprint(columns, 17).alias("_h1"), record_fingerprint(columns, 91).alias("_h2"), "row_seq"
-    )
-    g = keyed.groupBy("_h1", "_h2").agg(
+    keyed = df.select(*columns, "row_seq", (record_fingerprint(columns, 17) if fingerprint is None else fingerprint).alias("_h"))
+    repeated = keyed.groupBy("_h").count().where("count > 1").select("_h")
+    g = keyed.join(repeated, "_h", "left_semi").groupBy(*columns).agg(
         F.min("row_seq").alias("first_row_seq"),
         F.count(F.lit(1)).alias("copies"),
         F.max("row_seq").alias("last_row_seq"),

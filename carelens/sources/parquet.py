@@ -51,7 +51,7 @@ def read_register_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_catalog(spark: SparkSession, path: str, package: str) -> DataFrame:
     """Items of one care package, as (position, code, required_value, label).
 
-    A package is a fixed list of at most 64 items. It is read once, its size is
+    A package is a fixed list of at most 64 items; repeated rows count once. It is read once, its size is
     checked, and it is kept as a small local table, so later plans broadcast it
     without scanning the file again.
     """
@@ -59,12 +59,13 @@ def read_catalog(spark: SparkSession, path: str, package: str) -> DataFrame:
     rows = (
         cat.where(F.col("package") == package)
         .select("position", strip_expr("code").alias("code"), "required_value", "label")
-        .limit(4 * MAX_PACKAGE_SIZE + 1)
+        .groupBy("position")
+        .agg(F.min(F.struct("code", "required_value", "label")).alias("item"))
+        .select("position", "item.*")
+        .limit(MAX_PACKAGE_SIZE + 1)
         .collect()
     )
-    by_position = {}
-    for r in rows:
-        by_position.setdefault(r["position"], r)
+    by_position = {r["position"]: r for r in rows}
     if len(by_position) > MAX_PACKAGE_SIZE:
         raise ValueError(f"a care package holds at most {MAX_PACKAGE_SIZE} items")
     schema = "position int, code string, required_value string, label string"

@@ -23,18 +23,25 @@ from .state import KeyedStateTable, run_file_stream
 # Raise it for very large state so that each bucket rewrite stays small.
 STATE_BUCKETS = 16
 
+# A file counts however old it is when it lands; by default a stream passes over
+# files a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def record_stream(
     spark: SparkSession, source_dir: str, files_per_batch: int = 1, schema: T.StructType | None = None
 ) -> DataFrame:
     """Service-record files of a folder as a stream, oldest file first. Without a
-    schema, the schema of the files already in the folder is used."""
-    schema = schema or trim_headers(spark.read.parquet(source_dir)).schema
-    return (
+    schema, the schema of the files already in the folder is used. Column names
+    are read as the files spell them, then trimmed."""
+    schema = schema or spark.read.parquet(source_dir).schema
+    files = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source_dir)
     )
+    return trim_headers(files)
 
 
 # -- running dashboard indicators --------------------------------------------
@@ -304,6 +311,7 @@ def stream_register_ingest(spark: SparkSession, folder: str, output: str, checkp
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(folder)
     )
     rows = typed_register(decode_file_rows(files, folder))
@@ -352,6 +360,7 @@ def stream_first_audit(
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(folder)
     )
 
