@@ -40,16 +40,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_skewed(rows: DataFrame, found: DataFrame, on: list[str], count: str, total: int, parts: int = 4096) -> DataFrame:
+def join_skewed(
+    rows: DataFrame, found: DataFrame, on: list[str], count: str, total: int, wanted: Column | None = None, parts: int = 4096
+) -> DataFrame:
     """Inner join of rows with the keys found among them, safe for keys that hold a large share of the rows.
 
     ``count`` says how many of the ``total`` rows a key has. Keys with more than a ``parts``-th of
     all rows are fewer than ``parts``, so they are broadcast; no key of the others is large enough
-    to burden a shuffle partition.
+    to burden a shuffle partition. ``found`` must hold every frequent key; ``wanted`` selects those to join.
     """
-    heavy = F.broadcast(found.where(F.col(count) * parts > total))
-    light = found.where(F.col(count) * parts <= total)
-    return rows.join(heavy, on).unionByName(rows.join(heavy, on, "left_anti").join(light, on))
+    wanted = F.lit(True) if wanted is None else wanted
+    heavy = found.where(F.col(count) * parts > total)
+    light = found.where((F.col(count) * parts <= total) & wanted)
+    rest = rows.join(F.broadcast(heavy.select(*on)), on, "left_anti")
+    return rows.join(F.broadcast(heavy.where(wanted)), on).unionByName(rest.join(light, on))
 
 
 def ship_package(spark: SparkSession) -> None:

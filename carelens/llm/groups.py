@@ -29,24 +29,23 @@ def work_units(rows: DataFrame, group: str, member: str, weight: Column, capacit
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is connected with, for the nodes of ``edges`` (``a``, ``b``: long).
 
-    Large-star and small-star steps alternate until every node hangs on its root; the number of steps
-    grows with the logarithm of the nodes. Roots are not listed themselves.
+    Large-star and small-star steps alternate until every node hangs on its root alone; their number
+    grows with the logarithm of the nodes. Roots are not listed themselves. Both sides of each join
+    are stored rows, so adaptive execution can split the partition of a node with many neighbours.
     """
 
-    def lowest(pairs: DataFrame) -> tuple[DataFrame, int]:
-        low = saved(pairs.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")))
-        return low, low.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    def with_lowest(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        low = saved(pairs.groupBy("a").agg(F.min("b").alias("low")))
+        return pairs.join(low, "a"), low
 
-    now, before = saved(edges.where("a <> b").select("a", "b").distinct()), None
+    now = saved(edges.where("a <> b").select("a", "b").distinct())
     while True:
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low, total = lowest(both)
-        large = join_skewed(both, low, ["a"], "n", total).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        large = saved(large.distinct())
-        low, total = lowest(large)
-        rest = join_skewed(large, low, ["a"], "n", total).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        joined, _ = with_lowest(now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+        large = saved(joined.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        joined, low = with_lowest(large)
+        rest = joined.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         now = saved(rest.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        several = now.groupBy("a").count().where("count > 1").select("a")
+        inner = now.select(F.col("b").alias("a")).distinct().join(now, "a", "left_semi")
+        if several.unionByName(inner).isEmpty():
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state

@@ -35,28 +35,27 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     keyed = saved(docs.select("doc_id", text_key.alias("text_key"), site.alias("site"), line_keys(F.col("text")).alias("keys")))
     lines = keyed.select("doc_id", "text_key", "site", F.posexplode("keys").alias("line_no", "key")).where("key is not null")
 
-    spread = (
+    repeated = saved(
         lines.groupBy("key")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
             F.min(F.struct("doc_id", "line_no")).alias("first"),
             F.count("*").alias("n_rows"),
         )
-        .where((F.col("n_rows") >= min_sites) & (F.col("sites") >= min_sites * (1 - SKETCH_ERROR)))
+        .where(F.col("n_rows") >= min_sites)
     )
-    spread = saved(spread)
     total = keyed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
-    unsure = F.col("sites") <= min_sites * (1 + SKETCH_ERROR)
+    low, high = (F.col("sites") >= min_sites * (1 - SKETCH_ERROR)), (F.col("sites") > min_sites * (1 + SKETCH_ERROR))
     exact = (
-        join_skewed(lines.select("key", "site"), spread.where(unsure).select("key", "n_rows"), ["key"], "n_rows", total)
+        join_skewed(lines.select("key", "site"), repeated, ["key"], "n_rows", total, low & ~high)
         .groupBy("key", "site").count()
-        .groupBy("key").count().where(F.col("count") >= min_sites)
+        .groupBy("key").agg((F.count("*") >= min_sites).alias("spread"))
     )
-    shared = spread.where(~unsure).unionByName(spread.join(exact.select("key"), "key", "left_semi"))
+    judged = saved(repeated.join(exact, "key", "left").withColumn("shared", high | F.coalesce("spread", F.lit(False))))
+    removed = join_skewed(lines, judged.select("key", "first", "n_rows", "shared"), ["key"], "n_rows", total, F.col("shared"))
     again = ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
     removed = (
-        join_skewed(lines, saved(shared.select("key", "first", "n_rows")), ["key"], "n_rows", total)
-        .where(again)
+        removed.where(again)
         .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
         .agg(F.collect_set("line_no").alias("removed"))
     )

@@ -92,7 +92,7 @@ def linked_groups(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> n
     return group
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, unit_shingles: int = 4_000_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, unit_shingles: int = 500_000) -> DataFrame:
     """Groups documents whose word shingles overlap by ``percent`` % or more.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that the document is
@@ -157,7 +157,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         hangs = group != np.arange(len(group))
         return pd.DataFrame({"a": nodes[hangs], "b": nodes[group[hangs]]})
 
-    links = with_text.groupBy("root", "low", "high").applyInPandas(compared, "a long, b long")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = with_text.repartition(partitions, "root", "low", "high").groupBy("root", "low", "high").applyInPandas(compared, "a long, b long")
     linked = components(links)
     grouped = classes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")).select("words_key", "first_id", "n_rows", "root")
     grouped = saved(grouped)

@@ -81,15 +81,15 @@ def judge_documents(docs: DataFrame, max_documents: int = 50, min_left: float =
         )
     )
     each_once = F.array_distinct(F.transform("lines", lambda e: e.line))
-    frequent = saved(
+    repeated = saved(
         measured.select("site", "text_key", F.explode(each_once).alias("line"))
         .groupBy("site", "line", "text_key").agg(F.count("*").alias("n_rows"))
         .groupBy("site", "line").agg(F.count("*").alias("n_texts"), F.sum("n_rows").alias("n_rows"))
-        .where(F.col("n_texts") > max_documents)
+        .where(F.col("n_rows") > max_documents)
     )
     total = measured.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
     lines = measured.select("row", "site", F.inline("lines"))
-    boilerplate = join_skewed(lines, frequent, ["site", "line"], "n_rows", total).groupBy("row").agg(F.sum("n_words").alias("boilerplate_words"))
+    boilerplate = join_skewed(lines, repeated, ["site", "line"], "n_rows", total, F.col("n_texts") > max_documents).groupBy("row").agg(F.sum("n_words").alias("boilerplate_words"))
     m = F.col("m")
     base_failed = (m.n_words < 50) | (100 * m.n_repeat_words > 50 * m.n_words)
     left = m.n_words - F.coalesce("boilerplate_words", F.lit(0))
