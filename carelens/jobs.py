@@ -150,7 +150,7 @@ def audit_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients, progress bands, mean progress and rating of the latest-evidence audit."""
-    return audits.latest_summary(audit_latest(spark, data_dir))
+    return audits.latest_summary(audit_latest_scores(spark, data_dir))
 
 
 def audit_latest_selected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def audit_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit patients numbered by progress."""
-    return audits.ranking(audit_latest(spark, data_dir))
+    return audits.ranking(audit_latest_scores(spark, data_dir))
 
 
 def latest_item_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +210,14 @@ def overdue_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progress_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and mean progress per current age."""
-    return audits.progress_by_age(audit_latest(spark, data_dir))
+    scores = audits.latest_scores(visits(spark, data_dir), catalog(spark, data_dir, "latest"), profile=("Anio_Actual_Paciente",))
+    return audits.progress_by_age(scores)
 
 
 def progress_by_sex_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients, mean progress and critical count per sex and payer."""
-    return audits.progress_by_sex_payer(audit_latest(spark, data_dir))
+    profile = ("Genero", "Descripcion_Financiador")
+    return audits.progress_by_sex_payer(audits.latest_scores(visits(spark, data_dir), catalog(spark, data_dir, "latest"), profile=profile))
 
 
 def sampled_progress_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +258,7 @@ def facility_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_first_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients, complete patients and mean progress of the first-evidence audit."""
-    return audits.first_summary(audit_first(spark, data_dir))
+    return audits.first_summary(audits.first_scores(register(spark, data_dir), catalog(spark, data_dir, "first")))
 
 
 def match_catalog_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ Both audits are planned as a single aggregation per patient. Each item is a
 shuffle, so a patient key holding a large share of the rows (the placeholder
 document, or the null-ID patient) is reduced on every executor first and never
 lands whole in one task. No window, sort or pivot discovery job is needed.
+
+Reports that only count items keep one bit per item instead, which a hash
+aggregation combines without carrying any text.
 """
 
 from __future__ import annotations
@@ -80,7 +83,13 @@ def latest_cohort_records(visits: DataFrame, band: AgeBand = ADULT) -> DataFrame
     return with_match_keys(rows, upper_codes=True)
 
 
-def _latest_profile_struct() -> Column:
+PROFILE_COLUMNS = (
+    "Fecha_Atencion", "Lote", "Num_Pag", "Num_Reg", "Nombre_Establecimiento", *PATIENT_NAME,
+    "Anio_Actual_Paciente", "Genero", "Descripcion_Financiador", *STAFF_NAME,
+)
+
+
+def _latest_profile_struct(columns: tuple[str, ...] = PROFILE_COLUMNS) -> Column:
     # Taken with ``min``: an undated row first (a null date counts as most
     # recent), then the latest date (days negated), then the smallest row_seq.
     # row_seq may be any orderable value, such as (file, row index).
@@ -88,16 +97,7 @@ def _latest_profile_struct() -> Column:
         F.col("Fecha_Atencion").isNotNull().alias("k_dated"),
         (-F.unix_date("Fecha_Atencion")).alias("k_age"),
         F.col("row_seq"),
-        F.col("Fecha_Atencion"),
-        F.col("Lote"),
-        F.col("Num_Pag"),
-        F.col("Num_Reg"),
-        strip("Nombre_Establecimiento").alias("Nombre_Establecimiento"),
-        *[F.col(c) for c in PATIENT_NAME],
-        F.col("Anio_Actual_Paciente"),
-        F.col("Genero"),
-        F.col("Descripcion_Financiador"),
-        *[F.col(c) for c in STAFF_NAME],
+        *[strip(c).alias(c) if c == "Nombre_Establecimiento" else F.col(c) for c in columns],
     )
 
 
@@ -130,6 +130,34 @@ def latest_audit_wide(cohort: DataFrame, catalog: DataFrame, positions: list[int
     return m.groupBy("patient").agg(*aggs)
 
 
+BITS = 63
+
+
+def item_flags(positions: list[int]) -> list[Column]:
+    """Aggregates that set one bit per matched ``position``, 63 positions to a column ``items_<n>``."""
+    return [
+        F.expr(f"coalesce(bit_or(CASE WHEN position div {BITS} = {n} THEN shiftleft(1L, position % {BITS}) END), 0L)").alias(f"items_{n}")
+        for n in sorted({p // BITS for p in positions})
+    ]
+
+
+def has_item(position: int) -> Column:
+    return F.getbit(F.col(f"items_{position // BITS}"), F.lit(position % BITS)) == 1
+
+
+def count_flags(positions: list[int]) -> Column:
+    words = sorted({p // BITS for p in positions})
+    return F.expr(" + ".join(f"CAST(bit_count(items_{n}) AS BIGINT)" for n in words) or "CAST(0 AS BIGINT)")
+
+
+def latest_item_flags(cohort: DataFrame, catalog: DataFrame, positions: list[int], profile: tuple[str, ...] = ()) -> DataFrame:
+    """One row per cohort patient with the bits of its delivered items and the asked
+    columns of its most recent record. Without such columns only numbers are aggregated."""
+    m = match_catalog(cohort, catalog, how="left", evidence_if=cohort["Fecha_Atencion"].isNotNull())
+    newest = [F.min(_latest_profile_struct(profile)).alias("profile")] if profile else []
+    return m.groupBy("patient").agg(*item_flags(positions), *newest)
+
+
 def count_done(positions: list[int]) -> Column:
     return F.expr(" + ".join(f"CAST(e_{p:02d} IS NOT NULL AS BIGINT)" for p in positions) or "CAST(0 AS BIGINT)")
 
@@ -170,19 +198,25 @@ def layout_latest(wide: DataFrame, positions: list[int], n_items: int | None = N
     )
 
 
-def latest_scores(wide: DataFrame, positions: list[int], n_items: int | None = None) -> DataFrame:
-    n = n_items or len(positions)
-    done = count_done(positions)
-    avance = progress(done, n)
-    return wide.select(
+def latest_scores(patients: DataFrame, done: Column, n_items: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Item counts, progress and band per patient, from the number of items ``done``."""
+    avance = progress(done, n_items)
+    return patients.select(
         F.col("patient").alias("Numero_Documento_Paciente"),
         done.alias("Realizados"),
-        (F.lit(n).cast("long") - done).alias("Faltan"),
+        (F.lit(n_items).cast("long") - done).alias("Faltan"),
         avance.alias("Avance"),
         progress_band(avance).alias("band"),
+        *keep,
     )
 
 
+def latest_item_dates(cohort: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``patient``, ``position`` and ``latest``, the date of the item's latest evidence."""
+    m = match_catalog(cohort, catalog, how="inner", evidence_if=cohort["Fecha_Atencion"].isNotNull())
+    return m.groupBy("patient", "position").agg(F.max("Fecha_Atencion").alias("latest"))
+
+
 def latest_item_evidence(cohort: DataFrame, catalog: DataFrame) -> DataFrame:
     """Long form: one row per cohort patient and item with the latest dated evidence."""
     m = match_catalog(cohort, catalog, how="inner", evidence_if=cohort["Fecha_Atencion"].isNotNull())
@@ -285,6 +319,13 @@ def first_audit_wide(matches: DataFrame, positions: list[int]) -> DataFrame:
     return m.groupBy("Numero_Documento_Paciente").agg(*aggs)
 
 
+def first_scores(matches: DataFrame, positions: list[int]) -> DataFrame:
+    """Items done and progress per raw document with a match; the null document is credited with no item."""
+    flags = matches.groupBy("Numero_Documento_Paciente").agg(*item_flags(positions))
+    done = F.when(F.col("Numero_Documento_Paciente").isNull(), 0).otherwise(count_flags(positions))
+    return flags.select("Numero_Documento_Paciente", done.alias("Realizados"), progress(done, len(positions)).alias("Avance"))
+
+
 def layout_first(wide: DataFrame, positions: list[int], n_items: int | None = None) -> DataFrame:
     """The 45-column first-evidence report."""
     n = n_items or len(positions)

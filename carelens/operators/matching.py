@@ -1,9 +1,9 @@
 """Assigning records to care-package items.
 
 A record is evidence for an item when its cleaned code equals the item code and,
-where the item requires a value, its trimmed value equals it exactly. The catalog
-has a proven size bound (checked by ``catalog_items``), so it is broadcast and the
-match is a map-side hash join: the large record table is never shuffled for it.
+where the item requires a value, its trimmed value equals it exactly. Spark knows
+the size of a catalog read by ``read_catalog``: it broadcasts one of usual size, so
+the large record table is not shuffled for the match, and shuffles for a huge one.
 """
 
 from __future__ import annotations
@@ -22,19 +22,11 @@ def with_match_keys(df: DataFrame, upper_codes: bool) -> DataFrame:
     )
 
 
-MAX_ITEMS = 64
-
-
 def _catalog_side(catalog: DataFrame) -> DataFrame:
-    # The broadcast side must stay small whatever the catalog holds.
-    if catalog.limit(MAX_ITEMS + 1).count() > MAX_ITEMS:
-        raise ValueError(f"a care package holds at most {MAX_ITEMS} items")
-    return F.broadcast(
-        catalog.select(
-            F.col("position").alias("item_position"),
-            F.col("code").alias("item_code"),
-            F.col("required_value").alias("item_required"),
-        )
+    return catalog.select(
+        F.col("position").alias("item_position"),
+        F.col("code").alias("item_code"),
+        F.col("required_value").alias("item_required"),
     )
 
 
@@ -48,7 +40,7 @@ def match_condition(df: DataFrame, cat: DataFrame, extra: Column | None = None)
 def match_catalog(
     df: DataFrame, catalog: DataFrame, how: str = "inner", evidence_if: Column | None = None
 ) -> DataFrame:
-    """Joins records (with match keys) to the broadcast catalog.
+    """Joins records (with match keys) to the catalog.
 
     ``how='inner'`` keeps matched records only; ``how='left'`` keeps every record
     with a null ``position`` when it is not evidence. ``evidence_if`` adds a record

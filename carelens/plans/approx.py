@@ -34,19 +34,19 @@ def approx_monthly_patients(df: DataFrame) -> DataFrame:
 
 
 def frequent_codes(df: DataFrame, share: float = 0.01) -> DataFrame:
-    """Codes above ``share`` of all rows, found in one pass.
+    """Codes above ``share`` of all rows with their estimated counts, found in one pass.
 
-    Counting is a hash aggregation combined map-side, so each executor ships at
-    most one partial count per distinct code; the counts are exact, which is
-    within any error bound. The threshold comes from the total of the same pass.
+    A frequent-items sketch follows up to 10,000 codes per task; with more different codes a
+    count may be off by 0.03% of the rows, and codes that near the threshold are listed.
     """
-    per_code = df.groupBy(clean_code("Codigo_Item").alias("code")).agg(F.count(F.lit(1)).alias("n"))
-    total = per_code.agg(F.sum("n").alias("total"))
+    error = 0.0003
+    found = df.select(clean_code("Codigo_Item").alias("code")).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(code, {int(1 / (share - error)) + 1}, 10000)").alias("top")
+    )
     return (
-        per_code.where(F.col("code").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("n") > F.col("total") * share)
-        .select("code", F.col("n").alias("services_est"))
+        found.select("total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") > F.col("total") * (share - error)))
+        .select(F.col("item").alias("code"), F.col("count").alias("services_est"))
     )
 
 

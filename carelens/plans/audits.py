@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip
@@ -80,9 +80,18 @@ def latest_audit_selected(visits: DataFrame, catalog: DataFrame, month: int = 3,
     return latest_audit(chosen, catalog, band=band)
 
 
-def latest_scores(visits: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT) -> DataFrame:
-    wide, positions = latest_audit_wide(visits, catalog, band=band)
-    return A.latest_scores(wide, positions)
+def latest_item_flags(
+    visits: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT, profile: tuple[str, ...] = ()
+) -> tuple[DataFrame, list[int]]:
+    """Delivered items per cohort patient as bits, for reports that only count them."""
+    positions = _positions(catalog)
+    return A.latest_item_flags(A.latest_cohort_records(visits, band), catalog, positions, profile), positions
+
+
+def latest_scores(visits: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT, profile: tuple[str, ...] = ()) -> DataFrame:
+    """Item counts, progress and band per cohort patient, with the asked columns of its most recent record."""
+    flags, positions = latest_item_flags(visits, catalog, band, profile)
+    return A.latest_scores(flags, A.count_flags(positions), len(positions), tuple(f"profile.{c}" for c in profile))
 
 
 def latest_summary(audit: DataFrame) -> DataFrame:
@@ -95,78 +104,54 @@ def ranking(audit: DataFrame) -> DataFrame:
     return n.select("listing_no", "Numero_Documento_Paciente", "Realizados", "Avance")
 
 
-def _item_flags(wide: DataFrame, positions: list[int]) -> DataFrame:
-    """One row per patient and position: ``has`` tells whether evidence exists."""
-    arr = F.array(
-        *[
-            F.struct(F.lit(p).alias("position"), F.col(f"e_{p:02d}").isNotNull().alias("has"), F.col(f"e_{p:02d}.Fecha_Atencion").alias("latest"))
-            for p in positions
-        ]
-    )
-    return wide.select(
-        F.col("patient").alias("Numero_Documento_Paciente"),
-        F.col("profile.Nombre_Establecimiento").alias("facility"),
-        F.inline(arr),
+def _coverage_counts(flags: DataFrame, positions: list[int], keys: list[Column], patients: str) -> DataFrame:
+    """Per group and position: the patients and how many of them have the item."""
+    counts = flags.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(patients), *[F.count_if(A.has_item(p)).alias(f"c_{p}") for p in positions]
     )
+    items = F.array(*[F.struct(F.lit(p).alias("position"), F.col(f"c_{p}").alias("covered")) for p in positions])
+    return counts.select(*[c for c in counts.columns if not c.startswith("c_")], F.inline(items))
 
 
 def item_coverage(visits: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT) -> DataFrame:
     """Share of cohort patients with evidence of each item."""
-    wide, positions = latest_audit_wide(visits, catalog, band=band)
-    counts = wide.agg(
-        F.count(F.lit(1)).alias("cohort_patients"),
-        *[F.count(F.col(f"e_{p:02d}")).alias(f"c_{p:02d}") for p in positions],
-    )
-    unfolded = counts.select(
-        "cohort_patients",
-        F.inline(F.array(*[F.struct(F.lit(p).alias("position"), F.col(f"c_{p:02d}").alias("covered")) for p in positions])),
-    )
-    cat = F.broadcast(catalog.select("position", "code", "label"))
-    return unfolded.join(cat, "position").select(
+    flags, positions = latest_item_flags(visits, catalog, band)
+    return _coverage_counts(flags, positions, [], "cohort_patients").join(catalog, "position").select(
         "position",
         "code",
         "label",
         "cohort_patients",
-        F.col("covered").cast("long").alias("covered"),
+        "covered",
         F.round(F.try_divide(F.col("covered").cast("double"), F.col("cohort_patients").cast("double")), 4).alias("coverage"),
     )
 
 
 def item_coverage_by_facility(visits: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT) -> DataFrame:
-    wide, positions = latest_audit_wide(visits, catalog, band=band)
-    counts = wide.groupBy(F.col("profile.Nombre_Establecimiento").alias("facility")).agg(
-        F.count(F.lit(1)).alias("patients"),
-        *[F.count(F.col(f"e_{p:02d}")).alias(f"c_{p:02d}") for p in positions],
-    )
-    unfolded = counts.select(
-        "facility",
-        "patients",
-        F.inline(F.array(*[F.struct(F.lit(p).alias("position"), F.col(f"c_{p:02d}").alias("covered")) for p in positions])),
-    )
-    return unfolded.select(
-        "facility",
-        "position",
-        "patients",
-        F.col("covered").cast("long").alias("covered"),
-        F.round(F.col("covered") / F.col("patients"), 4).alias("coverage"),
+    flags, positions = latest_item_flags(visits, catalog, band, ("Nombre_Establecimiento",))
+    facility = F.col("profile.Nombre_Establecimiento").alias("facility")
+    return _coverage_counts(flags, positions, [facility], "patients").select(
+        "facility", "position", "patients", "covered", F.round(F.col("covered") / F.col("patients"), 4).alias("coverage")
     )
 
 
 def care_gaps(visits: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT) -> DataFrame:
     """One row per cohort patient and item without evidence."""
-    wide, positions = latest_audit_wide(visits, catalog, band=band)
-    flags = _item_flags(wide, positions).where(~F.col("has"))
-    cat = F.broadcast(catalog.select("position", "code", "label"))
-    return flags.join(cat, "position").select("Numero_Documento_Paciente", "position", "code", "label", "facility")
+    flags, positions = latest_item_flags(visits, catalog, band, ("Nombre_Establecimiento",))
+    missing = F.array_compact(F.array(*[F.when(~A.has_item(p), F.lit(p)) for p in positions]))
+    gaps = flags.select(
+        F.col("patient").alias("Numero_Documento_Paciente"),
+        F.col("profile.Nombre_Establecimiento").alias("facility"),
+        F.explode(missing).alias("position"),
+    )
+    return gaps.join(catalog, "position").select("Numero_Documento_Paciente", "position", "code", "label", "facility")
 
 
 def overdue_items(visits: DataFrame, catalog: DataFrame, as_of: dt.date = dt.date(2026, 12, 31), band: A.AgeBand = A.ADULT) -> DataFrame:
     """Items whose latest evidence is more than 365 days before ``as_of``."""
-    wide, positions = latest_audit_wide(visits, catalog, band=band)
-    flags = _item_flags(wide, positions).where(F.col("has"))
+    dates = A.latest_item_dates(A.latest_cohort_records(visits, band), catalog)
     days = F.datediff(F.lit(as_of), F.col("latest"))
-    return flags.where(days > 365).select(
-        "Numero_Documento_Paciente", "position", "latest", days.cast("int").alias("days_since")
+    return dates.where(days > 365).select(
+        F.col("patient").alias("Numero_Documento_Paciente"), "position", "latest", days.cast("int").alias("days_since")
     )
 
 
@@ -198,9 +183,7 @@ def sampled_progress(visits: DataFrame, catalog: DataFrame, fraction: float = 0.
     cut = int(round(fraction * buckets))
     patient = F.coalesce(F.col("Numero_Documento_Paciente"), F.lit("None"))
     sampled = visits.where(band.predicate()).where(F.pmod(F.xxhash64(patient, F.lit(seed)), F.lit(buckets)) < cut)
-    wide, positions = latest_audit_wide(sampled, catalog, band=band)
-    audit = A.layout_latest(wide, positions)
-    return audit.agg(F.count(F.lit(1)).alias("sampled"), F.avg("Avance").alias("mean_progress_est"))
+    return latest_scores(sampled, catalog, band).agg(F.count(F.lit(1)).alias("sampled"), F.avg("Avance").alias("mean_progress_est"))
 
 
 def cohort_patients_by_facility(visits: DataFrame, band: A.AgeBand = A.ADULT) -> DataFrame:
@@ -230,6 +213,11 @@ def first_audit(register: DataFrame, catalog: DataFrame, selection: AuditSelecti
     return A.layout_first(wide, positions)
 
 
+def first_scores(register: DataFrame, catalog: DataFrame, band: A.AgeBand = A.ADULT) -> DataFrame:
+    """Items done and progress per document with a match."""
+    return A.first_scores(first_matches(register, catalog, band=band), _positions(catalog))
+
+
 def first_summary(audit: DataFrame) -> DataFrame:
     return A.first_summary(audit)
 

@@ -94,18 +94,8 @@ def patient_id_issues(df: DataFrame) -> DataFrame:
     )
 
 
-MAX_CATALOG_ROWS = 256
-
-
-def _checked(catalog_all: DataFrame) -> DataFrame:
-    """Both care packages, after checking that the table is small enough to broadcast."""
-    if catalog_all.limit(MAX_CATALOG_ROWS + 1).count() > MAX_CATALOG_ROWS:
-        raise ValueError(f"the care-package table holds more than {MAX_CATALOG_ROWS} rows")
-    return catalog_all
-
-
 def _catalog_codes(catalog_all: DataFrame) -> DataFrame:
-    return F.broadcast(_checked(catalog_all).select(strip("code").alias("code")).distinct())
+    return catalog_all.select(strip("code").alias("code")).distinct()
 
 
 def codes_outside_packages(df: DataFrame, catalog_all: DataFrame) -> DataFrame:
@@ -120,10 +110,8 @@ def code_value_profile(df: DataFrame, catalog_all: DataFrame) -> DataFrame:
     counts = coded.join(_catalog_codes(catalog_all), "code", "left_semi").groupBy("code", "value").agg(
         F.count(F.lit(1)).alias("services")
     )
-    rules = F.broadcast(
-        _checked(catalog_all).select(
-            strip("code").alias("r_code"), F.col("package").alias("r_package"), F.col("required_value").alias("r_req")
-        )
+    rules = catalog_all.select(
+        strip("code").alias("r_code"), F.col("package").alias("r_package"), F.col("required_value").alias("r_req")
     )
     accepts = F.col("r_req").isNull() | (F.col("r_req") == F.col("value"))
     joined = counts.join(rules, F.col("code") == F.col("r_code"), "left")

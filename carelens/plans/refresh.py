@@ -7,29 +7,11 @@ than recomputing the plans.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import audits, dashboard
 
-DASHBOARD_COLUMNS = [
-    "Nombre_Establecimiento",
-    "Codigo_Item",
-    "Descripcion_Item",
-    "Tipo_Diagnostico",
-    "Id_Condicion_Servicio",
-    "Descripcion_Financiador",
-    "Numero_Documento_Paciente",
-    "Nombres_Paciente",
-    "Apellido_Paterno_Paciente",
-    "Fecha_Ultima_Regla",
-    "Apellido_Paterno_Personal",
-    "Nombres_Personal",
-    "row_seq",
-]
-
-
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -40,23 +22,18 @@ def refresh_dashboard(visits: DataFrame, output: str) -> DataFrame:
     and the patient roster under ``output``; returns the indicators with the row
     count of each written table.
 
-    The export is read once: the columns the dashboard uses are kept on the
-    executors (memory, spilling to disk) for the seven outputs and released after.
+    Each output scans only its own columns of the export, two or three for most.
     """
-    rows = visits.select(*[c for c in DASHBOARD_COLUMNS if c in visits.columns]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = {
-            "kpis": dashboard.dashboard_kpis(rows),
-            "top_activities": dashboard.top_activities(rows),
-            "top_facilities": dashboard.top_facilities(rows),
-            "top_payers": dashboard.top_payers(rows),
-            "diagnosis_counts": dashboard.diagnosis_counts(rows),
-            "staff_workload_total": dashboard.staff_workload_total(rows),
-            "patient_roster": dashboard.patient_roster(rows),
-        }
-        written = {name: _write(df, f"{output}/{name}") for name, df in tables.items()}
-    finally:
-        rows.unpersist()
+    tables = {
+        "kpis": dashboard.dashboard_kpis(visits),
+        "top_activities": dashboard.top_activities(visits),
+        "top_facilities": dashboard.top_facilities(visits),
+        "top_payers": dashboard.top_payers(visits),
+        "diagnosis_counts": dashboard.diagnosis_counts(visits),
+        "staff_workload_total": dashboard.staff_workload_total(visits),
+        "patient_roster": dashboard.patient_roster(visits),
+    }
+    written = {name: _write(df, f"{output}/{name}") for name, df in tables.items()}
     counts = {
         "top_rows": "top_activities",
         "facility_rows": "top_facilities",

@@ -40,12 +40,17 @@ def monthly_capture(df: DataFrame) -> DataFrame:
 
 
 def staff_patient_counts(df: DataFrame) -> DataFrame:
+    """Services, distinct patients, days and facilities per raw staff name. Repeated
+    combinations are counted together first, so the distinct counts see each only once."""
     keys = ["Apellido_Paterno_Personal", "Nombres_Personal"]
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("services"),
-        F.count_distinct(valid_id()).alias("patients"),
-        F.count_distinct(F.col(DATE)).alias("days"),
-        F.count_distinct(strip(FACILITY)).alias("facilities"),
+    seen = df.groupBy(*keys, valid_id().alias("id"), F.col(DATE).alias("day"), strip(FACILITY).alias("facility")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return seen.groupBy(*keys).agg(
+        F.sum("n").alias("services"),
+        F.count_distinct("id").alias("patients"),
+        F.count_distinct("day").alias("days"),
+        F.count_distinct("facility").alias("facilities"),
     )
 
 
@@ -118,49 +123,45 @@ def facility_month_over_month(df: DataFrame) -> DataFrame:
     monthly = _dated(df).groupBy(strip(FACILITY).alias("facility"), month_start(DATE).alias("month")).agg(
         F.count(F.lit(1)).alias("services")
     )
-    prev = monthly.select(
-        F.col("facility").alias("p_facility"),
-        F.add_months("month", 1).alias("p_month"),
-        F.col("services").alias("p_services"),
-    )
-    j = monthly.join(
-        prev,
-        F.col("facility").eqNullSafe(F.col("p_facility")) & (F.col("month") == F.col("p_month")),
-        "left",
-    )
-    previous = F.coalesce(F.col("p_services"), F.lit(0)).cast("long")
+    # One row per facility and month: the window is bounded by the calendar.
+    w = Window.partitionBy("facility").orderBy("month")
+    follows = F.add_months(F.lag("month").over(w), 1) == F.col("month")
+    monthly = monthly.withColumn("previous", F.when(follows, F.lag("services").over(w)).otherwise(0))
+    previous = F.col("previous")
     change = F.col("services") - previous
-    return j.select(
+    return monthly.select(
         "facility",
         "month",
         "services",
-        previous.alias("previous"),
+        "previous",
         change.alias("change"),
         F.when(previous != 0, F.round(change / previous, 4)).alias("growth"),
     )
 
 
 def patient_care_episodes(df: DataFrame, gap_days: int = 7) -> DataFrame:
-    """Episodes: maximal runs of a patient's service days at most ``gap_days`` apart."""
-    days = _patient_days(df)
-    w = Window.partitionBy("id").orderBy("day")
-    starts = days.withColumn(
-        "is_start", F.coalesce(F.datediff("day", F.lag("day").over(w)) > gap_days, F.lit(True)).cast("int")
-    ).withColumn("episode", F.sum("is_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per_day = (
+    """Episodes: maximal runs of a patient's service days at most ``gap_days`` apart.
+
+    The records are reduced once to a row per patient and day, with its services and codes.
+    """
+    days = (
         _dated(df)
         .select(valid_id().alias("id"), F.col(DATE).alias("day"), clean_code("Codigo_Item").alias("code"))
         .where(F.col("id").isNotNull())
-        .groupBy("id", "day", "code")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("id", "day")
+        .agg(F.count(F.lit(1)).alias("n"), F.collect_set("code").alias("codes"))
+    )
+    w = Window.partitionBy("id").orderBy("day")
+    is_start = F.coalesce(F.datediff("day", F.lag("day").over(w)) > gap_days, F.lit(True)).cast("int")
+    episodes = days.withColumn("is_start", is_start).withColumn(
+        "episode", F.sum("is_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    joined = per_day.join(starts.select("id", "day", "episode"), ["id", "day"])
-    return joined.groupBy("id", "episode").agg(
+    return episodes.groupBy("id", "episode").agg(
         F.min("day").alias("start_date"),
         F.max("day").alias("end_date"),
-        F.sum("n").cast("long").alias("services"),
-        F.count_distinct("code").alias("codes"),
-    ).select("id", "start_date", "end_date", "services", "codes")
+        F.sum("n").alias("services"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("codes")))).cast("long").alias("codes"),
+    ).drop("episode")
 
 
 # ---------------------------------------------------------------------------

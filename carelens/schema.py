@@ -64,7 +64,6 @@ CATALOG_SCHEMA = T.StructType(
 
 # Care-package audits cover this many items; item columns are item_01 .. item_30.
 PACKAGE_SIZE = 30
-MAX_PACKAGE_SIZE = 64
 
 
 def item_column(position: int) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import strip as strip_expr
-from ..schema import MAX_PACKAGE_SIZE
 
 
 def trim_headers(df: DataFrame) -> DataFrame:
@@ -49,32 +48,22 @@ def read_register_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str, package: str) -> DataFrame:
-    """Items of one care package, as (position, code, required_value, label).
+    """Items of one care package, as (position, code, required_value, label), in order.
 
-    A package is a fixed list of at most 64 items; repeated rows count once. It is read once, its size is
-    checked, and it is kept as a small local table, so later plans broadcast it
-    without scanning the file again.
+    Repeated rows count once. A package becomes columns of a report, so it is read once and kept
+    as a local table, whose size Spark knows when it plans the joins with it.
     """
     cat = require_columns(spark.read.parquet(path), ["package", "position", "code", "required_value", "label"], path)
-    rows = (
+    items = (
         cat.where(F.col("package") == package)
-        .select("position", strip_expr("code").alias("code"), "required_value", "label")
         .groupBy("position")
-        .agg(F.min(F.struct("code", "required_value", "label")).alias("item"))
+        .agg(F.min(F.struct(strip_expr("code").alias("code"), "required_value", "label")).alias("item"))
         .select("position", "item.*")
-        .limit(MAX_PACKAGE_SIZE + 1)
-        .collect()
     )
-    by_position = {r["position"]: r for r in rows}
-    if len(by_position) > MAX_PACKAGE_SIZE:
-        raise ValueError(f"a care package holds at most {MAX_PACKAGE_SIZE} items")
-    schema = "position int, code string, required_value string, label string"
-    return spark.createDataFrame([tuple(by_position[p]) for p in sorted(by_position)], schema)
+    return spark.createDataFrame(items.toArrow().sort_by("position"))
 
 
 def catalog_items(catalog: DataFrame) -> list[tuple[int, str, str | None, str]]:
-    """The catalog rows on the driver, for report layout: at most 64 items by design."""
-    rows = catalog.orderBy("position").limit(MAX_PACKAGE_SIZE + 1).collect()
-    if len(rows) > MAX_PACKAGE_SIZE:
-        raise ValueError(f"a care package holds at most {MAX_PACKAGE_SIZE} items")
-    return [(r["position"], r["code"], r["required_value"], r["label"]) for r in rows]
+    """The items of one package in order, for a report with a column per item."""
+    rows = catalog.select("position", "code", "required_value", "label").collect()
+    return sorted((tuple(r) for r in rows), key=lambda item: item[0])

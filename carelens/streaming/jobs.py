@@ -144,7 +144,7 @@ def stored_audit_table(table: KeyedStateTable, positions: list[int]) -> DataFram
 
 def stream_audit_scores(spark: SparkSession, source_dir: str, catalog: DataFrame, work: str, files_per_batch: int = 1) -> DataFrame:
     table, positions = stream_latest_audit(spark, source_dir, catalog, work, files_per_batch)
-    return A.latest_scores(table.read(), positions)
+    return A.latest_scores(table.read(), A.count_done(positions), len(positions))
 
 
 # -- first appearance of each patient -----------------------------------------

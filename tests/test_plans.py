@@ -87,3 +87,16 @@ def test_each_audit_shuffles_its_records_once(spark, sf001):
             assert "BroadcastExchange" in plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("job", [jobs.audit_latest_summary, jobs.audit_latest_scores, jobs.item_coverage_latest, jobs.overdue_items])
+def test_counting_reports_carry_no_text(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.patient_care_episodes, jobs.facility_month_over_month, jobs.approx_top_codes, jobs.staff_patient_counts]
+)
+def test_one_scan(spark, sf001, job):
+    assert _plan(job(spark, sf001)).count("FileScan parquet") == 1

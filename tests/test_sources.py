@@ -31,12 +31,20 @@ def test_catalog_is_one_package_ordered_by_position(spark, sf0001):
     assert {r.code for r in cat if r.required_value in ("VARONES", "MUJERES")} == {"96150.01"}
 
 
-def test_oversized_catalog_is_refused(spark):
+def test_catalogs_of_any_size(spark):
+    from carelens.plans import audits
+    from fixture_rows import edge_visits
+
     path = os.path.join(tempfile.mkdtemp(prefix="run-src-"), "items.parquet")
-    rows = [("latest", p, f"C{p}", None, f"item {p}") for p in range(1, 100)]
+    rows = [(f"package {k}", p, f"C{p}", None, f"item {p}") for k in range(3) for p in range(1, 101)]
+    rows += [("package 1", 130, "99801", "1", "told")] * 300
     spark.createDataFrame(rows, "package string, position int, code string, required_value string, label string").write.parquet(path)
-    with pytest.raises(ValueError, match="at most 64"):
-        read_catalog(spark, path, "latest")
+    cat = read_catalog(spark, path, "package 1")
+    assert cat.count() == 101
+    done = {r.Numero_Documento_Paciente: r.Realizados for r in audits.latest_scores(edge_visits(spark), cat).collect()}
+    assert done["001"] == 1 and sum(done.values()) == 1
+    audit = {r.Numero_Documento_Paciente: r for r in audits.latest_audit(edge_visits(spark), cat).collect()}
+    assert audit["001"].Realizados == 1 and audit["001"].item_130 == "05/01/2026 (1)"
 
 
 def test_exports_without_a_sequence_use_file_order(spark, sf0001):
