@@ -13,14 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators.filters import DashboardSelection
-from .plans import approx, audits, dashboard, identity, quality, trends
+from .operators.filters import AuditSelection, DashboardSelection
+from .plans import approx, audits, dashboard, followup, identity, quality, trends
 from .plans import register as register_plans
 from .sources.parquet import read_catalog, read_register_rows, read_visits
 
 # Parameters of the standard reports.
 ID_LIST_TEXT = "pacientes 00000000; 0000000-1 y 12"
 ID_PATTERN = "^0{3}[1-9]"
+AUDIT_ID_PATTERN = "00[1-4]"
 DEFAULT_FACILITY_TEXT = "CENTRO DE SALUD"
 AS_OF = dt.date(2026, 12, 31)
 
@@ -41,6 +42,15 @@ def catalog(spark: SparkSession, data_dir: str, package: str) -> DataFrame:
     return read_catalog(spark, table(data_dir, "care_items"), package)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows written as a table below the session's checkpoint folder."""
+    from .session import work_dir
+
+    path = f"{work_dir(df.sparkSession)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # -- dashboard ---------------------------------------------------------------
 
 
@@ -144,8 +154,8 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-evidence care-package audit, one row per cohort patient."""
-    return audits.latest_audit(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
+    """Writes the latest-evidence care-package audit, one row per cohort patient, and returns the table."""
+    return written(audits.latest_audit(visits(spark, data_dir), catalog(spark, data_dir, "latest")), "audit_latest")
 
 
 def audit_latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +244,24 @@ def cohort_patients_by_facility(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def audit_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-evidence care-package audit over the workbook rows."""
-    return audits.first_audit(register(spark, data_dir), catalog(spark, data_dir, "first"))
+    """Writes the first-evidence care-package audit over the workbook rows and returns the table."""
+    return written(audits.first_audit(register(spark, data_dir), catalog(spark, data_dir, "first")), "audit_first")
+
+
+def audit_first_id_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-evidence audit for the documents that match a regular expression."""
+    selection = AuditSelection(id_pattern=AUDIT_ID_PATTERN)
+    return audits.first_audit(register(spark, data_dir), catalog(spark, data_dir, "first"), selection)
+
+
+def audit_month_end_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-evidence audit totals as they stood at the end of each month."""
+    return followup.month_end_history(visits(spark, data_dir), catalog(spark, data_dir, "latest"))
+
+
+def audit_gap_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items missing from the service records that the workbooks prove delivered."""
+    return followup.audit_gap_recovery(visits(spark, data_dir), register(spark, data_dir), catalog(spark, data_dir, "latest"))
 
 
 def audit_first_selected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +271,6 @@ def audit_first_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_latest_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-evidence audit for the documents of a free-text list."""
-    from .operators.filters import AuditSelection
-
     sel = AuditSelection(id_text=ID_LIST_TEXT)
     return audits.latest_audit(visits(spark, data_dir), catalog(spark, data_dir, "latest"), sel)
 
@@ -367,6 +391,16 @@ def patient_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.patient_care_episodes(visits(spark, data_dir))
 
 
+def new_patient_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients of each starting month who return in each later month."""
+    return followup.new_patient_retention(visits(spark, data_dir))
+
+
+def new_patient_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records calling a patient new despite an earlier service."""
+    return followup.new_patient_flag_conflicts(visits(spark, data_dir))
+
+
 # -- workbook exports --------------------------------------------------------
 
 
@@ -385,6 +419,11 @@ def id_pattern_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_plans.id_pattern_records(register(spark, data_dir), ID_PATTERN)
 
 
+def register_month_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month choices of the workbook audit."""
+    return register_plans.month_choices(register(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last modification time of the workbook files."""
     return register_plans.source_freshness(register(spark, data_dir))
@@ -469,6 +508,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(visits(spark, data_dir), f"{work_dir(spark)}/dashboard")
 
 
+def dashboard_selection_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the dashboard for the eight busiest facilities, the package codes and March; returns its breakdowns."""
+    from .plans.refresh import refresh_selection
+    from .session import work_dir
+
+    codes = spark.read.parquet(table(data_dir, "care_items"))
+    return refresh_selection(visits(spark, data_dir), codes, f"{work_dir(spark)}/selection")
+
+
 def audit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes both audits, their CSV reports and summaries; returns one summary row per package."""
     from .plans.refresh import refresh_audits

@@ -67,7 +67,7 @@ def parse_with_chosen_format(text: Column, chosen: Column) -> Column:
 @dataclass(frozen=True)
 class DashboardSelection:
     """Choices of the dashboard: raw facilities, raw item codes, month numbers and,
-    with exactly one month, an optional date range inside that month."""
+    with exactly one month, an optional date range, which must lie inside that month."""
 
     facilities: tuple[str, ...] = ()
     codes: tuple[str, ...] = ()
@@ -77,6 +77,12 @@ class DashboardSelection:
     year: int | None = None
     date_column: str | None = None
 
+    def __post_init__(self) -> None:
+        bounds = [d for d in (self.start, self.end) if d is not None]
+        years = {d.year for d in bounds} | ({self.year} - {None})
+        if len(self.months) == 1 and bounds and (len(years) > 1 or {d.month for d in bounds} != set(self.months)):
+            raise ValueError("start and end dates must lie in the selected month")
+
     def apply(self, df: DataFrame) -> DataFrame:
         out = df
         if self.facilities:

@@ -541,3 +541,5 @@ AUDIT_FIRST_SELECTED_SQL = _first_audit_sql(
 FACILITY_ITEM_GAPS_SQL = f"""
 SELECT facility, position, code, count(*)::BIGINT AS patients_missing FROM ({CARE_GAPS_LATEST_SQL})
 GROUP BY facility, position, code"""
+
+AUDIT_FIRST_ID_PATTERN_SQL = f"SELECT * FROM ({AUDIT_FIRST_SQL}) WHERE regexp_matches(Numero_Documento_Paciente, '00[1-4]')"

@@ -87,9 +87,18 @@ def staff_label() -> Column:
     )
 
 
+def with_optional_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Adds the columns that the export lacks, as nulls."""
+    return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
+
+
 def staff_workload_total(df: DataFrame) -> DataFrame:
-    """Services per raw (paternal surname, given names) plus a closing grand-total row."""
+    """Services per raw (paternal surname, given names) plus a closing grand-total row.
+    A missing name column reads as null; without both there is no workload to list."""
     keys = ["Apellido_Paterno_Personal", "Nombres_Personal"]
+    if not set(keys) & set(df.columns):
+        df = df.where(F.lit(False))
+    df = with_optional_columns(df, keys)
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("Total_Atenciones"))
     rows = g.select(*keys, staff_label().alias("label"), "Total_Atenciones", F.lit(False).alias("is_total"))
     total = g.agg(F.sum("Total_Atenciones").alias("Total_Atenciones")).where(
@@ -106,7 +115,10 @@ def staff_workload_total(df: DataFrame) -> DataFrame:
 
 def patient_roster(df: DataFrame) -> DataFrame:
     """One row per all-digit document (Unicode digits, untrimmed) from its first record
-    in file order, numbered by document."""
+    in file order, numbered by document. Missing name or last-period columns read as null."""
+    df = with_optional_columns(df, ["Nombres_Paciente", "Apellido_Paterno_Paciente", "Fecha_Ultima_Regla"])
+    if df.schema["Fecha_Ultima_Regla"].dataType.typeName().startswith("timestamp"):
+        df = df.withColumn("Fecha_Ultima_Regla", F.col("Fecha_Ultima_Regla").cast("date"))
     first = (
         df.withColumn("_doc", roster_id())
         .where(F.col("_doc").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import matching_format_per_row, parse_date_per_row
-from ..functions.text import month_name_upper, month_number_text, strip
+from ..functions.text import month_name, month_name_upper, month_number_text, strip
 from ..operators.filters import choose_date_format, filter_id_pattern_expr, parse_with_chosen_format
 from ..schema import RECORD_COLUMNS
 from . import sqltext as sq
@@ -117,6 +117,12 @@ def register_export_reconciliation(visits: DataFrame, rows: DataFrame) -> DataFr
     )
 
 
+def month_choices(register: DataFrame) -> DataFrame:
+    """Calendar months of the workbook rows with their names; one null row stands for undated rows."""
+    m = F.month(parse_date_per_row("Fecha_Atencion"))
+    return register.select(m.alias("month_num")).distinct().select("month_num", month_name(F.col("month_num"), "first").alias("month_name"))
+
+
 def audit_facets(visits: DataFrame, default_text: str) -> DataFrame:
     """Month and facility choices of the audit pages, with a default-selection flag."""
     m = F.month("Fecha_Atencion")
@@ -238,3 +244,9 @@ SELECT source_file, sheet_row, Fecha_Atencion,
        CASE c.chosen_format WHEN 'yyyy-MM-dd' THEN d1 WHEN 'dd/MM/yyyy' THEN d2 WHEN 'dd-MM-yyyy' THEN d3 END AS service_date,
        c.chosen_format
 FROM p CROSS JOIN c"""
+
+REGISTER_MONTH_CHOICES_SQL = f"""
+SELECT DISTINCT month({_D})::INT AS month_num,
+       (['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre', 'Octubre', 'Noviembre',
+         'Diciembre'])[month({_D})] AS month_name
+FROM register_rows"""

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.operators.filters import DashboardSelection
 from carelens.plans import audits, dashboard
@@ -173,3 +174,35 @@ def test_base_year_rules(spark, visits):
     texts = spark.createDataFrame([("2025",), ("dos mil",)], "Anio string")
     assert base_year(texts).first().base_year == 2026
     assert base_year(spark.createDataFrame([("2025",), ("2027",)], "Anio string")).first().base_year == 2025
+
+
+def test_exports_without_optional_columns(spark, visits):
+    bare = visits.drop("Nombres_Personal", "Nombres_Paciente", "Fecha_Ultima_Regla")
+    assert [(r.label, r.Total_Atenciones) for r in dashboard.staff_workload_total(bare).collect()] == [("APE", 9), ("TOTAL GENERAL", 9)]
+    assert dashboard.staff_workload_total(bare.drop("Apellido_Paterno_Personal")).count() == 0
+    roster = dashboard.patient_roster(bare).collect()
+    assert roster and {(r.Nombres_Paciente, r.Apellido_Paterno_Paciente, r.Fecha_Ultima_Regla) for r in roster} == {(None, "PAT", "")}
+    timed = visits.withColumn("Fecha_Ultima_Regla", F.to_timestamp("Fecha_Ultima_Regla"))
+    assert dashboard.patient_roster(timed).first().Fecha_Ultima_Regla == "01-12-2025"
+
+
+@pytest.mark.parametrize("start, end", [((2026, 2, 1), None), ((2026, 1, 5), (2026, 2, 1)), ((2025, 1, 5), (2026, 1, 9))])
+def test_dates_outside_the_selected_month_are_refused(start, end):
+    with pytest.raises(ValueError, match="selected month"):
+        DashboardSelection(months=(1,), start=dt.date(*start), end=end and dt.date(*end))
+
+
+def test_follow_up_reports(visits, latest_catalog):
+    from carelens.plans import followup
+
+    history = [tuple(r) for r in followup.month_end_history(visits, latest_catalog).orderBy("month").collect()]
+    assert [(r[0].month, r[1], r[3]) for r in history] == [(1, 3, 0), (2, 5, 0)]
+    scores = audits.latest_scores(visits, latest_catalog).agg(F.sum("Realizados"), F.avg("Avance")).first()
+    assert (history[-1][2], history[-1][4]) == (scores[0], pytest.approx(scores[1]))
+    retained = {(r.first_month.isoformat(), r.months_since): (r.patients, r.started) for r in followup.new_patient_retention(visits).collect()}
+    assert retained == {("2026-01-01", 0): (4, 4), ("2026-01-01", 1): (1, 4), ("2027-01-01", 0): (1, 1)}
+    again = visits.withColumn("Id_Condicion_Servicio", F.lit("N"))
+    conflicts = [tuple(r) for r in followup.new_patient_flag_conflicts(again).orderBy("row_seq").collect()]
+    assert conflicts == [
+        (2, "001", dt.date(2026, 1, 10), dt.date(2026, 1, 5)), (3, "001", dt.date(2026, 2, 3), dt.date(2026, 1, 10)),
+    ]

@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 
 def test_audit_pushes_the_age_band_and_broadcasts_the_catalog(spark, sf001):
-    df = jobs.audit_latest(spark, sf001)
+    df = audits.latest_audit(jobs.visits(spark, sf001), jobs.catalog(spark, sf001, "latest"))
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
@@ -81,7 +81,9 @@ def test_report_properties(spark, sf001):
 def test_each_audit_shuffles_its_records_once(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for df in (jobs.audit_latest(spark, sf001), jobs.audit_first(spark, sf001)):
+        latest = audits.latest_audit(jobs.visits(spark, sf001), jobs.catalog(spark, sf001, "latest"))
+        first = audits.first_audit(jobs.register(spark, sf001), jobs.catalog(spark, sf001, "first"))
+        for df in (latest, first):
             plan = _plan(df)
             assert plan.count("Exchange hashpartitioning") == 1, plan
             assert "BroadcastExchange" in plan

@@ -3,7 +3,7 @@
 import pytest
 
 from carelens import jobs
-from carelens.plans import audits, dashboard, identity, quality, refresh, register, trends
+from carelens.plans import audits, dashboard, followup, identity, quality, refresh, register, trends
 
 from helpers import assert_same, duck, sql_rows
 
@@ -77,6 +77,13 @@ CASES = {
     "register_export_reconciliation": (jobs.register_export_reconciliation, register.REGISTER_EXPORT_RECONCILIATION_SQL),
     "audit_facets": (jobs.audit_facets, register.AUDIT_FACETS_SQL),
     "dashboard_facets": (jobs.dashboard_facets, register.DASHBOARD_FACETS_SQL),
+    "audit_first_id_pattern": (jobs.audit_first_id_pattern, audits.AUDIT_FIRST_ID_PATTERN_SQL),
+    "audit_month_end_history": (jobs.audit_month_end_history, followup.AUDIT_MONTH_END_HISTORY_SQL),
+    "audit_gap_recovery": (jobs.audit_gap_recovery, followup.AUDIT_GAP_RECOVERY_SQL),
+    "new_patient_retention": (jobs.new_patient_retention, followup.NEW_PATIENT_RETENTION_SQL),
+    "new_patient_flag_conflicts": (jobs.new_patient_flag_conflicts, followup.NEW_PATIENT_FLAG_CONFLICTS_SQL),
+    "register_month_choices": (jobs.register_month_choices, register.REGISTER_MONTH_CHOICES_SQL),
+    "dashboard_selection_refresh": (jobs.dashboard_selection_refresh, refresh.DASHBOARD_SELECTION_REFRESH_SQL),
     "patient_identity_links": (jobs.patient_identity_links, identity.PATIENT_IDENTITY_LINKS_SQL),
 }
 
@@ -93,7 +100,11 @@ def test_matches_reference_sql(spark, sf001, con, name):
     assert_same(job(spark, sf001), cols, expected)
 
 
-@pytest.mark.parametrize("name", ["audit_latest", "audit_first", "dashboard_kpis", "patient_roster", "audit_ranking"])
+@pytest.mark.parametrize("name", [
+    "audit_latest", "audit_first", "dashboard_kpis", "patient_roster", "audit_ranking", "audit_month_end_history", "audit_gap_recovery",
+    "new_patient_retention", "dashboard_selection_refresh", "register_month_choices", "item_coverage_latest", "audit_first_summary",
+    "facility_month_over_month", "patient_care_episodes", "staff_patient_counts",
+])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     cols, expected = sql_rows(duck(odd_dir), sql)
