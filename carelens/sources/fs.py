@@ -27,6 +27,11 @@ class FileStore:
             return []
         return sorted(s.getPath().getName() for s in self._fs(folder).listStatus(self._path(folder)))
 
+    def finished_folders(self, parent: str) -> list[str]:
+        """Names of the folders below ``parent`` whose write job has ended."""
+        marks = self._fs(parent).globStatus(self._path(f"{parent}/*/_SUCCESS"))
+        return sorted(m.getPath().getParent().getName() for m in marks or [])
+
     def write_text(self, path: str, text: str) -> None:
         """Writes a small new text file atomically: a temporary file renamed into place."""
         tmp = path + ".tmp"

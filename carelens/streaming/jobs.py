@@ -1,10 +1,15 @@
 """Incremental jobs over service records and workbook files that keep arriving.
 
 Records arrive as Parquet files in a folder (in register order) and are read
-with Structured Streaming; each micro-batch is merged into a keyed state table
-(see ``state.KeyedStateTable``) inside ``foreachBatch``. The streaming
-checkpoint fixes which files form each batch, and the state table skips a batch
-id it has already committed, so a restart neither loses nor repeats a batch.
+with Structured Streaming, whose checkpoint fixes which files form each batch.
+Each batch is aggregated and the result written inside ``foreachBatch``:
+
+* running reports keep every batch's partial result (``batches.BatchResults``)
+  and combine them on reading;
+* the two audits kept as tables merge each batch into the rows of the patients
+  it touches (``state.KeyedStateTable``).
+
+Both recognise a batch that is repeated after a stop, so none is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -17,9 +22,10 @@ from ..functions.text import strip, valid_id
 from ..operators import audit as A
 from ..operators.indicators import capture_ratio, condition_flag
 from ..sources.parquet import catalog_items, trim_headers
+from .batches import BatchResults
 from .state import KeyedStateTable, run_file_stream
 
-# Hash buckets of every state table: a batch rewrites the buckets its keys touch.
+# Hash buckets of the audit tables: a batch rewrites the buckets its patients fall into.
 # Raise it for very large state so that each bucket rewrite stays small.
 STATE_BUCKETS = 16
 
@@ -46,53 +52,29 @@ def record_stream(
 
 # -- running dashboard indicators --------------------------------------------
 
-KPI_STATE = T.StructType(
-    [
-        T.StructField("vid", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("n", T.IntegerType()),
-        T.StructField("c", T.IntegerType()),
-    ]
-)
-
-
-def _kpi_table(spark: SparkSession, work: str) -> KeyedStateTable:
-    return KeyedStateTable(
-        spark,
-        f"{work}/kpi_state",
-        ["vid"],
-        KPI_STATE,
-        lambda: [F.sum("rows").alias("rows"), F.max("n").alias("n"), F.max("c").alias("c")],
-        buckets=STATE_BUCKETS,
-    )
-
-
 def stream_dashboard_kpis(spark: SparkSession, source_dir: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    """Keeps, per valid patient, the row count and the new/continuing flags; the
-    indicators are an aggregation of that exact state."""
-    table = _kpi_table(spark, work)
+    """The dashboard indicators over all records received so far. Every batch leaves the row
+    count and the new/continuing flags of each valid patient in it."""
+    results = BatchResults(spark, f"{work}/kpi_batches", "vid string, n_rows long, n boolean, c boolean")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(valid_id().alias("vid")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.max(condition_flag("N")).cast("int").alias("n"),
-            F.max(condition_flag("C")).cast("int").alias("c"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.max(condition_flag("N").cast("boolean")).alias("n"),
+            F.max(condition_flag("C").cast("boolean")).alias("c"),
         )
-        table.apply(batch_id, partial)
+        results.write(batch_id, partial)
 
     run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/kpi_checkpoint", process)
-    return kpis_from_state(table.read())
-
-
-def kpis_from_state(state: DataFrame) -> DataFrame:
+    patients = results.read().groupBy("vid").agg(F.sum("n_rows").alias("n_rows"), F.max("n").alias("n"), F.max("c").alias("c"))
     has = F.col("vid").isNotNull()
-    agg = state.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("services"),
+    totals = patients.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("services"),
         F.count("vid").alias("patients"),
-        F.count_if(has & (F.col("n") == 1)).alias("new_patients"),
-        F.count_if(has & (F.col("c") == 1)).alias("continuing_patients"),
+        F.count_if(has & F.col("n")).alias("new_patients"),
+        F.count_if(has & F.col("c")).alias("continuing_patients"),
     )
-    return agg.withColumn("capture_ratio", capture_ratio(F.col("new_patients"), F.col("patients")))
+    return totals.withColumn("capture_ratio", capture_ratio(F.col("new_patients"), F.col("patients")))
 
 
 # -- latest-evidence audit kept current --------------------------------------
@@ -142,106 +124,52 @@ def stored_audit_table(table: KeyedStateTable, positions: list[int]) -> DataFram
     return table.read(table="audit", schema=schema)
 
 
-def stream_audit_scores(spark: SparkSession, source_dir: str, catalog: DataFrame, work: str, files_per_batch: int = 1) -> DataFrame:
-    table, positions = stream_latest_audit(spark, source_dir, catalog, work, files_per_batch)
-    return A.latest_scores(table.read(), A.count_done(positions), len(positions))
+def stream_audit_scores(
+    spark: SparkSession, source_dir: str, catalog: DataFrame, work: str, files_per_batch: int = 1, band: A.AgeBand = A.ADULT
+) -> DataFrame:
+    """Audit scores over all records received so far. Every batch leaves one bit per
+    patient and delivered item; the bits of all batches are united."""
+    positions = [p for p, _, _, _ in catalog_items(catalog)]
+    flags = lambda records: A.latest_item_flags(A.latest_cohort_records(records, band), catalog, positions)
+    words = [c for c in flags(spark.read.parquet(source_dir).limit(0)).columns if c != "patient"]
+    results = BatchResults(spark, f"{work}/score_batches", ", ".join(["patient string", *(f"{w} long" for w in words)]))
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        results.write(batch_id, flags(batch))
 
-# -- first appearance of each patient -----------------------------------------
+    run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/score_checkpoint", process)
+    patients = results.read().groupBy("patient").agg(*(F.bit_or(w).alias(w) for w in words))
+    return A.latest_scores(patients, A.count_flags(positions), len(positions))
 
-FIRST_SEEN = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField(
-            "first",
-            T.StructType(
-                [
-                    T.StructField("row_seq", T.LongType()),
-                    T.StructField("Fecha_Atencion", T.DateType()),
-                    T.StructField("facility", T.StringType()),
-                ]
-            ),
-        ),
-    ]
-)
-
-NEW_PATIENTS = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("first_row_seq", T.LongType()),
-        T.StructField("Fecha_Atencion", T.DateType()),
-        T.StructField("facility", T.StringType()),
-    ]
-)
 
+# -- first appearance of each patient -----------------------------------------
 
 def stream_new_patients(spark: SparkSession, source_dir: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    """Emits each valid patient once, from its first row in register order."""
-    table = KeyedStateTable(spark, f"{work}/first_seen", ["id"], FIRST_SEEN, lambda: [F.min("first").alias("first")], buckets=STATE_BUCKETS)
-
-    def emit(old: DataFrame, merged: DataFrame) -> DataFrame:
-        fresh = merged.join(old.select("id"), "id", "left_anti")
-        return fresh.select(
-            "id",
-            F.col("first.row_seq").alias("first_row_seq"),
-            F.col("first.Fecha_Atencion").alias("Fecha_Atencion"),
-            F.col("first.facility").alias("facility"),
-        )
+    """Each valid patient once, from its first row in register order: a batch adds the
+    patients that no batch before it has."""
+    results = BatchResults(spark, f"{work}/new_patients", "id string, first_row_seq long, Fecha_Atencion date, facility string")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.select(
-                valid_id().alias("id"),
-                F.struct(
-                    F.col("row_seq"), F.col("Fecha_Atencion"), strip("Nombre_Establecimiento").alias("facility")
-                ).alias("first"),
-            )
-            .where(F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(F.min("first").alias("first"))
-        )
-        table.apply(batch_id, partial, emit=emit)
+        row = F.struct(F.col("row_seq").alias("first_row_seq"), "Fecha_Atencion", strip("Nombre_Establecimiento").alias("facility"))
+        first = batch.select(valid_id().alias("id"), row.alias("row")).where("id is not null").groupBy("id").agg(F.min("row").alias("row"))
+        results.write(batch_id, first.join(results.read(before=batch_id), "id", "left_anti").select("id", "row.*"))
 
-    run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/first_seen_checkpoint", process)
-    return table.emitted(NEW_PATIENTS)
+    run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/new_patients_checkpoint", process)
+    return results.read()
 
 
 # -- daily services with a lateness bound ------------------------------------
 
-DAY_COUNTS = T.StructType(
-    [
-        T.StructField("facility", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("services", T.LongType()),
-        T.StructField("late_rows", T.LongType()),
-    ]
-)
-
 
-def prefix_max_before(df: DataFrame, order: str, value: str, pieces: int) -> DataFrame:
-    """Adds ``prev_max``: the maximum of ``value`` over rows with a smaller ``order``.
+def late_after(first_rows: DataFrame, lateness_days: int) -> DataFrame:
+    """``day`` and ``late_after``: rows of that day are late beyond this ``row_seq``, null if never.
 
-    The rows are cut into ranges of ``order`` at approximate quantiles; each
-    range is scanned by one window task, and the maxima of the ranges before it
-    come from a table with one row per range. No task sees more than one range.
+    ``first_rows`` has the first ``row_seq`` of days. A row is late once a day more than
+    ``lateness_days`` after its own has been entered. The window holds one row per calendar day.
     """
-    bounds = sorted(set(df.approxQuantile(order, [i / pieces for i in range(1, pieces)], 0.001)))
-    piece = F.lit(0)
-    for b in bounds:
-        piece = piece + (F.col(order) > F.lit(b)).cast("int")
-    cut = df.withColumn("_piece", piece)
-    per_piece = cut.groupBy("_piece").agg(F.max(value).alias("_piece_max"))
-    # One row per range: a window over at most ``pieces`` rows.
-    before = per_piece.select(
-        "_piece",
-        F.max("_piece_max").over(Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    inside = F.max(value).over(Window.partitionBy("_piece").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        cut.join(F.broadcast(before), "_piece")
-        .withColumn("prev_max", F.greatest(F.col("_before"), inside))
-        .drop("_piece", "_before")
-    )
+    days = first_rows.groupBy("day").agg(F.min("row_seq").alias("row_seq"))
+    later = Window.orderBy(F.unix_date("day")).rangeBetween(lateness_days + 1, Window.unboundedFollowing)
+    return days.select("day", F.min("row_seq").over(later).alias("late_after"))
 
 
 def stream_facility_day_counts(
@@ -250,49 +178,26 @@ def stream_facility_day_counts(
     """Daily services per trimmed facility, leaving out rows more than
     ``lateness_days`` older than the latest service date entered before them
     (undated rows are late); late rows are counted per facility instead."""
-    table = KeyedStateTable(
-        spark,
-        f"{work}/day_counts",
-        ["facility", "day"],
-        DAY_COUNTS,
-        lambda: [F.sum("services").alias("services"), F.sum("late_rows").alias("late_rows")],
-        buckets=STATE_BUCKETS,
-    )
-    pieces = max(1, spark.sparkContext.defaultParallelism)
+    # A null day holds the late rows. The first row of a day that matters to others is never late itself.
+    results = BatchResults(spark, f"{work}/day_batches", "facility string, day date, n_rows long, row_seq long")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = table.manifest().get("meta", {}).get("max_date")
-        rows = batch.select("row_seq", strip("Nombre_Establecimiento").alias("facility"), F.col("Fecha_Atencion").alias("d"))
-        rows = rows.persist()
-        try:
-            if rows.limit(1).count() == 0:
-                table.apply(batch_id, spark.createDataFrame([], DAY_COUNTS))
-                return
-            seen = prefix_max_before(rows.withColumn("_dn", F.datediff("d", F.lit("1970-01-01"))), "row_seq", "_dn", pieces)
-            prev = F.greatest(F.col("prev_max"), F.lit(carried).cast("int")) if carried is not None else F.col("prev_max")
-            late = F.col("d").isNull() | (prev.isNotNull() & (prev - F.col("_dn") > lateness_days))
-            flagged = seen.withColumn("late", late)
-            on_time = flagged.where(~F.col("late")).groupBy("facility", F.col("d").alias("day")).agg(
-                F.count(F.lit(1)).alias("services"), F.lit(None).cast("long").alias("late_rows")
-            )
-            late_counts = flagged.groupBy("facility").agg(
-                F.lit(None).cast("date").alias("day"),
-                F.lit(None).cast("long").alias("services"),
-                F.count_if(F.col("late")).alias("late_rows"),
-            )
-            batch_max = rows.agg(F.max(F.datediff("d", F.lit("1970-01-01")))).first()[0]
-
-            def meta(m: dict) -> dict:
-                known = [v for v in (m.get("max_date"), batch_max) if v is not None]
-                m["max_date"] = max(known) if known else None
-                return m
-
-            table.apply(batch_id, on_time.unionByName(late_counts), meta=meta)
-        finally:
-            rows.unpersist()
-
-    run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/day_counts_checkpoint", process)
-    return table.read()
+        rows = batch.select("row_seq", strip("Nombre_Establecimiento").alias("facility"), F.col("Fecha_Atencion").alias("day"))
+        own = rows.groupBy("day").agg(F.min("row_seq").alias("row_seq"))
+        known = results.read(before=batch_id).select("day", "row_seq").unionByName(own).where("day is not null")
+        on_time = F.col("late_after").isNull() | (F.col("row_seq") <= F.col("late_after"))
+        judged = rows.join(F.broadcast(late_after(known, lateness_days)), "day", "left")
+        counts = judged.groupBy("facility", F.when(on_time, F.col("day")).alias("day"))
+        results.write(batch_id, counts.agg(F.count(F.lit(1)).alias("n_rows"), F.min("row_seq").alias("row_seq")))
+
+    run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/day_checkpoint", process)
+    counts = results.read().groupBy("facility", "day").agg(F.sum("n_rows").alias("n_rows"))
+    late_rows = F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("n_rows"))), F.lit(0))
+    late = counts.groupBy("facility").agg(late_rows.alias("late_rows"))
+    return (
+        counts.where("day is not null").select("facility", "day", F.col("n_rows").alias("services"), F.lit(None).cast("long").alias("late_rows"))
+        .unionByName(late.select("facility", F.lit(None).cast("date").alias("day"), F.lit(None).cast("long").alias("services"), "late_rows"))
+    )
 
 
 # -- workbook files as they land ----------------------------------------------

@@ -4,8 +4,7 @@ Rows are spread over hash buckets of the key. A batch rewrites only the buckets
 its keys fall into: the stored rows of those buckets are merged with the
 batch's partial rows by the table's merge aggregations and written as a new
 version of each bucket. A small manifest per batch, written last and atomically,
-names the current version of every bucket and any extra values the job carries
-(such as a running maximum). Readers follow the newest manifest, so a batch that
+names the current version of every bucket. Readers follow the newest manifest, so a batch that
 stopped half-way is invisible, and a batch id at or below the newest manifest is
 recognised as already applied and skipped.
 """
@@ -51,7 +50,7 @@ class KeyedStateTable:
     def manifest(self) -> dict:
         names = [n for n in self.store.list_names(self._manifest_dir()) if n.endswith(".json")]
         if not names:
-            return {"batch": -1, "buckets": {}, "meta": {}, "batches": []}
+            return {"batch": -1, "buckets": {}}
         return json.loads(self.store.read_text(f"{self._manifest_dir()}/{names[-1]}"))
 
     def last_batch(self) -> int:
@@ -83,8 +82,6 @@ class KeyedStateTable:
         batch_id: int,
         partial: DataFrame,
         views: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-        meta: Callable[[dict], dict] | None = None,
-        emit: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> bool:
         """Merges one batch of partial rows (columns of ``schema``). Returns False
         when the batch was already applied."""
@@ -113,13 +110,9 @@ class KeyedStateTable:
                     view(written.withColumn(BUCKET, self.bucket_of())).write.partitionBy(BUCKET).parquet(
                         f"{self.root}/{name}/{version}"
                     )
-                if emit is not None:
-                    emit(old, written).write.parquet(f"{self.root}/emitted/{version}")
-                    manifest["batches"] = list(current.get("batches", [])) + [version]
                 for b in touched:
                     manifest["buckets"][str(b)] = version
             manifest["batch"] = batch_id
-            manifest["meta"] = meta(dict(current.get("meta", {}))) if meta else current.get("meta", {})
             self.store.write_text(f"{self._manifest_dir()}/{batch_id:012d}.json", json.dumps(manifest))
         finally:
             partial.unpersist()
@@ -132,13 +125,6 @@ class KeyedStateTable:
             return self.spark.createDataFrame([], empty)
         return self.spark.read.schema(self.schema).parquet(*paths).withColumn(BUCKET, self.bucket_of()).select(*cols)
 
-    def emitted(self, schema: T.StructType) -> DataFrame:
-        m = self.manifest()
-        paths = [f"{self.root}/emitted/{v}" for v in m.get("batches", [])]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 def run_file_stream(
     spark: SparkSession,

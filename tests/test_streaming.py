@@ -5,11 +5,14 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from carelens import jobs
 from carelens.plans import audits, dashboard
 from carelens.streaming import jobs as stream_jobs
+from carelens.streaming.batches import BatchResults
+from carelens.streaming.state import KeyedStateTable
 
 from helpers import rows_of, sort_key
 
@@ -62,17 +65,52 @@ def test_audit_upserts_equal_the_batch_audit(spark, sf0001, arrivals):
     assert _same(stream_jobs.stored_audit_table(table, positions), expected)
 
 
-def test_already_applied_batch_is_skipped(spark, sf0001):
-    from carelens.streaming.jobs import _kpi_table
-
-    work = tempfile.mkdtemp(prefix="run-stream-")
-    table = _kpi_table(spark, work)
-    part = jobs.visits(spark, sf0001).groupBy(F.lit("1").alias("vid")).agg(
-        F.count(F.lit(1)).alias("rows"), F.lit(1).alias("n"), F.lit(0).alias("c")
-    )
+def test_already_applied_batch_is_skipped(spark, tmp_path):
+    part = spark.createDataFrame([("a", 3), ("b", 4)], "id string, n long")
+    table = KeyedStateTable(spark, str(tmp_path / "table"), ["id"], part.schema, lambda: [F.sum("n").alias("n")])
     assert table.apply(0, part)
     assert not table.apply(0, part)
-    assert table.read().first().rows == jobs.visits(spark, sf0001).count()
+    assert table.apply(1, part.where("id = 'a'"))
+    assert {tuple(r) for r in table.read().collect()} == {("a", 6), ("b", 4)}
+
+
+def test_batch_results_count_a_repeated_batch_once(spark, tmp_path):
+    results = BatchResults(spark, str(tmp_path / "results"), "id string, n long")
+    assert results.read().count() == 0
+    part = spark.createDataFrame([("a", 3)], "id string, n long")
+    results.write(0, part)
+    results.write(0, part)
+    results.write(1, part)
+    # What a stop in the middle of a write leaves: files, but no mark that the job has ended.
+    shutil.copytree(next((tmp_path / "results").iterdir()), tmp_path / "results" / "000000000002-x", ignore=shutil.ignore_patterns("_SUCCESS"))
+    assert results.read().count() == 2
+    assert results.read(before=1).count() == 1
+
+
+@pytest.mark.parametrize("job", ["stream_dashboard_kpis", "stream_audit_scores", "stream_new_patients", "stream_facility_day_counts"])
+def test_a_stop_in_the_middle_of_a_batch_changes_nothing(spark, sf0001, arrivals, tmp_path, monkeypatch, job):
+    catalog = [jobs.catalog(spark, sf0001, "latest")] if job == "stream_audit_scores" else []
+    run = lambda work: getattr(stream_jobs, job)(spark, src, *catalog, str(tmp_path / work), files_per_batch=2)
+    src, write = str(tmp_path / "in"), BatchResults.write
+    _land(arrivals, src, 0)
+
+    def write_then_stop(self, batch_id, rows):
+        write(self, batch_id, rows)
+        if batch_id == 1:
+            raise RuntimeError("stopped before the batch was recorded")
+
+    monkeypatch.setattr(BatchResults, "write", write_then_stop)
+    with pytest.raises(StreamingQueryException):
+        run("stopped")
+    monkeypatch.setattr(BatchResults, "write", write)
+    resumed = run("stopped")
+    assert len(list((tmp_path / "stopped").glob("*/*/_SUCCESS"))) == 3
+    if job == "stream_dashboard_kpis":
+        assert _same(resumed, jobs.dashboard_kpis(spark, sf0001))
+    elif job == "stream_audit_scores":
+        assert _same(resumed, jobs.audit_latest_scores(spark, sf0001))
+    else:
+        assert _same(resumed, run("unbroken"))
 
 
 def test_new_patients_emitted_once(spark, sf0001, arrivals):
