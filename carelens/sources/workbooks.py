@@ -14,12 +14,12 @@ import datetime as dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
-import sys
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +40,12 @@ EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Columns that keep the text the sheet shows; numeric cells there are read as
-# spreadsheet serial dates.
-DATE_TEXT_COLUMNS = ("Fecha_Atencion",)
+# spreadsheet serial dates, which end with the year 9999.
+DATE_TEXT_COLUMNS = ("Fecha_Atencion", "Fecha_Ultima_Regla")
+LAST_SERIAL = 2_958_466
+
+# Sheet rows that a task holds at once, beside the workbook file itself.
+CHUNK_ROWS = 5_000
 
 
 def _unescape(text: str) -> str:
@@ -97,29 +101,23 @@ def _cell_text(c: ET.Element, shared: list[str]) -> tuple[str | None, bool]:
     return v.text, True
 
 
-def read_sheet_rows(content: bytes) -> tuple[list[str], list[tuple[int, dict[int, tuple[str | None, bool]]]]]:
-    """Header names and (row number, {column index: (text, numeric)}) of the first sheet."""
+def read_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str | None, bool]]]]:
+    """(row number, {column index: (text, numeric)}) of the first sheet's rows, header
+    included. A row without a number follows the one before it."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
-        sheet = z.read(_first_sheet_path(z))
-    header: list[str] | None = None
-    rows = []
-    for _, el in ET.iterparse(io.BytesIO(sheet), events=("end",)):
-        if el.tag != f"{_MAIN}row":
-            continue
-        number = int(el.get("r"))
-        cells: dict[int, tuple[str | None, bool]] = {}
-        for pos, c in enumerate(el.findall(f"{_MAIN}c")):
-            ref = c.get("r")
-            idx = _column_index(ref) if ref else pos
-            cells[idx] = _cell_text(c, shared)
-        if header is None:
-            width = max(cells) + 1 if cells else 0
-            header = [(cells.get(i, (None, False))[0] or "").strip() for i in range(width)]
-        else:
-            rows.append((number, cells))
-        el.clear()
-    return header or [], rows
+        number = 0
+        with z.open(_first_sheet_path(z)) as sheet:
+            for _, el in ET.iterparse(sheet, events=("end",)):
+                if el.tag != f"{_MAIN}row":
+                    continue
+                number = int(el.get("r", number + 1))
+                cells: dict[int, tuple[str | None, bool]] = {}
+                for pos, c in enumerate(el.findall(f"{_MAIN}c")):
+                    ref = c.get("r")
+                    cells[_column_index(ref) if ref else pos] = _cell_text(c, shared)
+                yield number, cells
+                el.clear()
 
 
 def _serial_to_text(text: str) -> str:
@@ -147,21 +145,20 @@ def _typed(value: tuple[str | None, bool] | None, field: T.StructField):
         return None
     if isinstance(field.dataType, T.IntegerType):
         return _to_int(text)
-    if numeric and field.name in DATE_TEXT_COLUMNS:
+    if numeric and field.name in DATE_TEXT_COLUMNS and 0 <= float(text) < LAST_SERIAL:
         return _serial_to_text(text)
     return text
 
 
-def decode_workbook(content: bytes, record_fields: list[T.StructField], source: str) -> list[list]:
-    header, rows = read_sheet_rows(content)
-    positions = {name: i for i, name in reversed(list(enumerate(header))) if name}
+def decode_workbook(content: bytes, record_fields: list[T.StructField], source: str) -> Iterator[list]:
+    rows = read_sheet_rows(content)
+    _, header = next(rows, (1, {}))
+    positions = {(text or "").strip(): i for i, (text, _) in sorted(header.items(), reverse=True)}
     missing = [f.name for f in record_fields if f.name not in positions]
     if missing:
         raise ValueError(f"{source}: missing columns {', '.join(missing)}")
-    out = []
     for number, cells in rows:
-        out.append([number] + [_typed(cells.get(positions[f.name]), f) for f in record_fields])
-    return out
+        yield [number] + [_typed(cells.get(positions[f.name]), f) for f in record_fields]
 
 
 def relative_path(path: str, root: str) -> str:
@@ -188,15 +185,15 @@ def decode_file_rows(files: DataFrame, folder: str, schema: T.StructType = REGIS
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: list[list] = []
             for path, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
                 source = relative_path(path, folder)
-                out.extend([source, mtime] + r for r in decode_workbook(bytes(content), record_fields, source))
-            frame = pd.DataFrame(out, columns=names)
-            for f in out_schema.fields:
-                if isinstance(f.dataType, T.IntegerType):
-                    frame[f.name] = frame[f.name].astype("Int32")
-            yield frame
+                rows = ([source, mtime] + r for r in decode_workbook(bytes(content), record_fields, source))
+                while chunk := list(islice(rows, CHUNK_ROWS)):
+                    frame = pd.DataFrame(chunk, columns=names)
+                    for f in out_schema.fields:
+                        if isinstance(f.dataType, T.IntegerType):
+                            frame[f.name] = frame[f.name].astype("Int32")
+                    yield frame
 
     decoded = files.select("path", "modificationTime", "content").mapInPandas(decode, out_schema)
     return decoded.withColumn("file_modified_at", F.col("file_modified_at").cast("timestamp"))

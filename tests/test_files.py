@@ -100,3 +100,19 @@ def test_workbook_missing_a_column_fails(spark):
         f.write(_workbook(list(RECORD_COLUMNS[:-1]), []))
     with pytest.raises(Exception, match="missing columns Num_Reg"):
         read_workbooks(spark, folder).collect()
+
+
+def test_workbook_rows_come_in_chunks_with_dates_carriage_returns_and_rows_without_number(spark, monkeypatch, tmp_path):
+    # Made-up rows; a sheet may leave out row numbers and cell references.
+    monkeypatch.setattr("carelens.sources.workbooks.CHUNK_ROWS", 2)
+    header = list(RECORD_COLUMNS)
+    at = header.index("Fecha_Ultima_Regla")
+    ref = chr(65 + at) if at < 26 else "A" + chr(65 + at - 26)
+    cells = [f'<c r="{ref}"><v>46023</v></c>', _inline(ref, "a_x000D_\nb"), f'<c r="{ref}"><v>99999999</v></c>', _inline(ref, ""), ""]
+    content = _workbook(header, [("{r}", [c]) for c in cells])
+    source, target = zipfile.ZipFile(io.BytesIO(content)), tmp_path / "a.xlsx"
+    with zipfile.ZipFile(target, "w") as z:
+        for name in source.namelist():
+            z.writestr(name, source.read(name).replace(b'<row r="{r}">', b"<row>"))
+    got = {r.sheet_row: r.Fecha_Ultima_Regla for r in read_workbooks(spark, str(tmp_path)).collect()}
+    assert got == {2: "2026-01-01", 3: "a\r\nb", 4: "99999999", 5: "", 6: None}
