@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from carelens.llm.common import join_skewed, saved
 
 
+def block_pairs(rows: DataFrame, member: str, blocks: Column) -> DataFrame:
+    """Each row in the ``block`` that the hash of ``member`` gives it among ``blocks``, once for every pair (``low``, ``high``) that the block is in."""
+    placed = rows.withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
 def work_units(rows: DataFrame, group: str, member: str, weight: Column, capacity: int) -> DataFrame:
     """Divides groups so that no task needs all members of a large one, yet any two members meet.
 
@@ -18,12 +24,7 @@ def work_units(rows: DataFrame, group: str, member: str, weight: Column, capacit
     sizes = saved(rows.groupBy(group).agg(F.sum(weight).alias("group_weight"), F.count("*").alias("group_rows")).where("group_rows > 1"))
     total = sizes.agg(F.coalesce(F.sum("group_rows"), F.lit(0))).first()[0]
     blocks = F.ceil(F.col("group_weight") / capacity).cast("int")
-    placed = (
-        join_skewed(rows, sizes, [group], "group_rows", total)
-        .withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    )
-    return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "group_weight", "group_rows")
+    return block_pairs(join_skewed(rows, sizes, [group], "group_rows", total), member, blocks).drop("group_weight", "group_rows")
 
 
 def components(edges: DataFrame) -> DataFrame:

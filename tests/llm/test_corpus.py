@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm.fingerprints import count_near, fingerprint_documents
+from carelens.llm.fingerprints import NEAR_BITS, count_near, fingerprint, fingerprint_documents
 from carelens.llm.licenses import LICENSE_TEXTS, scan_licenses
 from carelens.llm.line_dedup import remove_shared_lines
 from carelens.llm.mixing import mix_sources, source_targets
@@ -108,6 +108,28 @@ def test_fingerprints(spark, docs):
     assert {r.fingerprint: r.links for r in near} == {prints[0]: 1, prints[1]: 2, prints[2]: 1}
 
 
+def test_edited_copies_are_linked(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    texts = []
+    for _ in range(300):
+        own = rng.choices(words, k=200)
+        edited = list(own)
+        for at in (20, 90, 160):
+            edited[at] = "edited"
+        texts += [" ".join(own), " ".join(edited)]
+    prints = [fingerprint(t).tobytes() for t in texts]
+    apart = lambda a, b: (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+    expected = {p.hex(): sum(apart(p, o) <= NEAR_BITS for o in prints) - 1 for p in prints}
+    assert all(expected.values())
+    table = spark.createDataFrame([(p,) for p in expected], "fingerprint string")
+    for unit_rows in (4096, 50):
+        assert {r.fingerprint: r.links for r in count_near(table, NEAR_BITS, unit_rows).collect()} == expected
+    # With short lots the keys are of shuffled bits, which may miss a few pairs.
+    found = {r.fingerprint: r.links for r in count_near(table, NEAR_BITS, per_key=4).collect()}
+    assert all(n <= expected[p] for p, n in found.items()) and sum(found.values()) >= 0.97 * sum(expected.values())
+
+
 def test_licenses(spark):
     mit = LICENSE_TEXTS["MIT"].replace("\n", " ").upper().replace("SUBLICENSE", "sub-licence")
     rows = [(1, "Copyright (c) 2020 Ann Example\n\n" + mit), (2, mit + " and more"), (3, None), (4, "Story.\nReleased under the MIT Licence\nEnd.")]
