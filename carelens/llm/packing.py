@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,12 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from carelens.llm.common import read_table, ship_package
 from carelens.llm.tokens import share_tokenizer, worker_table
 
-COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+#: A task hands on its closed pieces when they are this many, or hold this many bytes of ids.
+BATCH_ROWS, BATCH_BYTES = 10_000, 1 << 24
 
 
 class Piece(NamedTuple):
@@ -39,6 +41,7 @@ class WindowPacker:
     def __init__(self, width: int, first_id: int, max_open: int = 2048):
         self.width, self.next_id, self.max_open = width, first_id, max_open
         self.rows: list[tuple] = []
+        self.row_bytes = 0
         self._empty()
 
     def _empty(self) -> None:
@@ -101,7 +104,8 @@ class WindowPacker:
     def _close(self, window: list[Piece]) -> None:
         offset = 0
         for doc_id, start, ids, total in window:
-            self.rows.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), total, self.next_id, offset))
+            self.rows.append((doc_id, start, len(ids) // 4, ids, total, self.next_id, offset))
+            self.row_bytes += len(ids)
             offset += len(ids) // 4
         self.next_id += 1
 
@@ -109,9 +113,9 @@ class WindowPacker:
 def pack_documents(docs: DataFrame, tokenizer_file: str, width: int = 4096, end_id: int = 2) -> DataFrame:
     """Packs the token ids of every document, each followed by ``end_id``, into windows of ``width`` tokens.
 
-    One row per piece of a document: ``start`` and ``length`` within the document's ids, the CRC-32
-    of the piece's ids as little-endian 32-bit numbers, the document's length, and the window and
-    offset where the piece lies. Every task packs its own documents, so nothing is shuffled. All
+    One row per piece of a document: ``start`` and ``length`` within the document's ids, the piece's
+    ``ids`` as little-endian 32-bit numbers and their CRC-32, the document's length, and the window and
+    offset where the piece lies. The ids of a window's pieces, joined by offset, are the window. Every task packs its own documents, so nothing is shuffled. All
     windows are full but the last few of a task, whose lengths are powers of two (``width`` must be
     one); no window needs padding.
 
@@ -122,28 +126,31 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, width: int = 4096, end_
     spec = share_tokenizer(docs, tokenizer_file, "ids")
     end = end_id.to_bytes(4, "little")
 
-    schema = pa.schema([("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), *((c, pa.int64()) for c in COLUMNS[1:])])
+    schema = pa.schema([("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), *((c, pa.binary() if c == "ids" else pa.int64()) for c in COLUMNS[1:])])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = worker_table(spec)
         packer = WindowPacker(width, TaskContext.get().partitionId() << 36)
 
         def taken() -> pa.RecordBatch:
-            rows, packer.rows = packer.rows, []
+            rows, packer.rows, packer.row_bytes = packer.rows, [], 0
             return pa.RecordBatch.from_pylist([dict(zip(COLUMNS, r)) for r in rows], schema)
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 packer.add(doc_id, table.of(text.as_py()) + end)
-                if len(packer.rows) >= 10_000:
+                if len(packer.rows) >= BATCH_ROWS or packer.row_bytes >= BATCH_BYTES:
                     yield taken()
         packer.pour(last=True)
         yield taken()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(packed, f"doc_id {id_type}, " + ", ".join(f"`{c}` long" for c in COLUMNS[1:]))
+    types = ", ".join(f"`{c}` {'binary' if c == 'ids' else 'long'}" for c in COLUMNS[1:])
+    pieces = docs.select("doc_id", "text").mapInArrow(packed, f"doc_id {id_type}, {types}")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into 4096-token windows with the word-level vocabulary of ``TOKENIZER_DIR``."""
-    return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where each piece of every document lies in 4096-token windows, with the word-level vocabulary of ``TOKENIZER_DIR``;
+    the ids themselves are left out, but for their checksum."""
+    return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("ids")

@@ -58,6 +58,7 @@ def test_token_counts_and_packing_follow_the_library(docs):
     for r in pack_documents(docs, VOCABULARY, width=1024).collect():
         piece = (ids[r.doc_id][0] + [2])[r.start : r.start + r.length]
         assert (len(piece), zlib.crc32(array("I", piece).tobytes())) == (r.length, r.ids_crc32)
+        assert array("I", piece).tobytes() == r.ids
         windows[r.sequence_id].append((r.offset, r.length))
         tokens += r.length
     assert tokens == sum(len(i) + 1 for same in ids.values() for i in same)
