@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.common import read_table
 
-#: Licence texts, without their copyright lines.
+#: Licence texts. Those in ``license_texts`` are unmodified files, the others lack their copyright lines.
 LICENSE_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -46,7 +48,10 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
     "All rights reserved": "All rights reserved.",
-}
+} | {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files("carelens.llm") / "license_texts").iterdir()}
+
+#: What follows this line in a licence tells how to apply it, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 #: What one-line notices call each licence.
 LICENSE_NAMES = {
@@ -67,21 +72,42 @@ LICENSE_NAMES = {
     for version in ("3.0", "4.0")
 } | {"CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"]}
 
+#: Lines of the usual file headers that name a licence by themselves.
+HEADER_LINES = {"MPL-2.0": ["License, v. 2.0. If a copy of the MPL was not distributed with this"]}
+
+#: In canonical lines: copyright lines, and titles that stand above a licence or not. Lines of a licence
+#: may begin with "copyright holders" or "(c)" too, so a year or another sign of a notice is needed.
+COPYRIGHT_LINE = r"^(portions )?(copyright (c|copyright|by|the)\b|(copyright|c) (\S+ ){0,12}(\d{4}|year|yyyy)\b)"
+TITLE_LINE = (
+    r"^((the )?(mit|isc|expat|apache|(simplified |new |modified |revised )?bsd|(the )?bsd [23] clause|bsd [23] clause (simplified|new or revised)|mozilla public"
+    r"|gnu (lesser |affero )?general public) license( mit| isc| expat)?( version \d( 0)?)?|(the )?unlicense|version \d( 0)?( \d+)? [a-z]+( \d+)? \d{4}"
+    r"|https? www apache org licenses|creative commons legal code|cc0 1 0 universal|all rights reserved)$"
+)
+
 #: Spellings that mean the same, each with the one that stands for it; applied in this order to canonical text.
 EQUIVALENT = [
     ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("merchantibility", "merchantability"),
     (" version ", " "), (" v ", " "), (" the ", " "), (" a ", " "), (" and or ", " or "),
     (" this work is ", " "), (" this software is ", " "), (" this file is ", " "), (" this text is ", " "),
     (" released under ", " licensed under "), (" distributed under ", " licensed under "), (" available under ", " licensed under "),
+    (" regents ", " copyright holder "), (" copyright holders ", " copyright holder "), (" copyright owner ", " copyright holder "),
+    (" 1 redistributions ", " redistributions "), (" 2 redistributions ", " redistributions "), (" 3 neither ", " neither "),
     (" terms of ", " "), (" 2 0 ", " 2 "), (" 3 0 ", " 3 "), (" 4 0 ", " 4 "),
 ]
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in lower case, without punctuation, blank lines and copyright lines."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit(" copyright c ")), r"[^\p{L}\p{N}\n]+", " ")
     lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
-    return F.filter(lines, lambda line: (line != "") & ~line.rlike(r"^(copyright |c )+(\d{4}|year)\b"))
+    return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
+
+
+def whole_text(lines: Column) -> Column:
+    """Canonical lines as one text without titles, unless there is nothing else. Whose name may not be used to endorse products doesn't matter."""
+    body = F.filter(lines, lambda line: ~line.rlike(TITLE_LINE))
+    text = F.array_join(F.when(F.size(body) > 0, body).otherwise(lines), " ")
+    return F.regexp_replace(text, r"neither the names? of .{1,200}? may be used to endorse", "neither name may be used to endorse")
 
 
 def canonical_digest(text: Column) -> Column:
@@ -92,19 +118,30 @@ def canonical_digest(text: Column) -> Column:
     return F.sha2(F.trim(same), 256)
 
 
+def notice_lines(license: str, names: list[str]) -> list[str]:
+    """Lines that put a text under a licence: notices, titles, file headers and SPDX identifiers."""
+    notices = [line for name in names for line in (f"Licensed under the {name}.", f'Licensed under the {name} (the "License");')]
+    titles = [title for name in names if "license" in name.lower() for title in (name, f"{name} ({license})")]
+    spdx = [f"SPDX-License-Identifier: {license}{kind}" for kind in ("", "-only", "-or-later", "+")]
+    return [*notices, *titles, *spdx, *HEADER_LINES.get(license, [])]
+
+
 def known_digests(spark: SparkSession, texts: dict[str, str], names: dict[str, list[str]]) -> DataFrame:
-    """``digest`` and ``license`` of the given licence texts and of the notices that name a licence."""
-    notices = [(k, f"Licensed under the {name}.") for k, all_names in names.items() for name in all_names]
-    known = spark.createDataFrame([*texts.items(), *notices], "license string, text string")
-    joined = F.array_join(canonical_lines(F.col("text")), " ")
-    return known.select(canonical_digest(joined).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
+    """``digest`` and ``license`` of the given licence texts and of the lines that name a licence."""
+    terms = [(k, text[: text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for k, text in texts.items() if END_OF_TERMS in text]
+    unmarked = [(k, text.removesuffix(END_OF_TERMS)) for k, text in terms]
+    notices = [(k, line) for k, all_names in names.items() for line in notice_lines(k, all_names)]
+    known = spark.createDataFrame([*texts.items(), *terms, *unmarked, *notices], "license string, text string")
+    lines = canonical_lines(F.col("text"))
+    both = F.explode(F.array(canonical_digest(whole_text(lines)), canonical_digest(F.array_join(lines, " "))))
+    return known.select(both.alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def scan_licenses(docs: DataFrame, texts: dict[str, str] | None = None, names: dict[str, list[str]] | None = None) -> DataFrame:
     """``doc_id``, ``license`` and ``notices`` of every document.
 
     ``license`` is the licence whose text the whole document is, ``notices`` the licences that single
-    lines name, sorted. Case, punctuation, line breaks, copyright lines and equivalent spellings don't
+    lines name, sorted. Case, punctuation, line breaks, titles, copyright lines and equivalent spellings don't
     matter; any other difference does.
 
     A null or empty text has neither; repeated rows are scanned alike; other columns are ignored; an
@@ -113,7 +150,7 @@ def scan_licenses(docs: DataFrame, texts: dict[str, str] | None = None, names: d
     known = known_digests(docs.sparkSession, LICENSE_TEXTS if texts is None else texts, LICENSE_NAMES if names is None else names)
     by_digest = F.create_map(*(F.lit(v) for r in known.collect() for v in (r.digest, r.license)))
     lines = docs.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    digests = lines.select("doc_id", canonical_digest(F.array_join("lines", " ")).alias("digest"), F.transform("lines", canonical_digest).alias("line_digests"))
+    digests = lines.select("doc_id", canonical_digest(whole_text(F.col("lines"))).alias("digest"), F.transform("lines", canonical_digest).alias("line_digests"))
     notices = F.filter(F.transform("line_digests", lambda digest: F.try_element_at(by_digest, digest)), lambda name: name.isNotNull())
     return (
         digests.join(F.broadcast(known), "digest", "left")

@@ -138,6 +138,23 @@ def test_licenses(spark):
     assert {r.doc_id: (r.license, r.notices) for r in got} == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, ["MIT"])}
 
 
+def test_unmodified_license_files(spark):
+    # The holders are made up for the test.
+    holders = ["Copyright (c) 2020 Ann Example", "(c) Ann Example 2020", "© 2020 Ann Example", "Copyright 2019-2020 The Example Authors. All rights reserved."]
+    files = [("MIT", f"{title}\n\n{holder}\n\n{LICENSE_TEXTS['MIT']}\n") for title in ("MIT License", "The MIT License (MIT)") for holder in holders]
+    files += [(name, text) for name, text in LICENSE_TEXTS.items()]
+    bsd = LICENSE_TEXTS["BSD-3-Clause"].replace("the University", "Example Inc.").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+    files += [("BSD-3-Clause", "BSD 3-Clause License\n\n" + bsd), ("Apache-2.0", LICENSE_TEXTS["Apache-2.0"].partition("   APPENDIX")[0])]
+    lines = [
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("GPL-3.0", "# SPDX-License-Identifier: GPL-3.0-or-later"),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'), ("MIT", "MIT License"),
+    ]
+    rows = [(i, text) for i, (_, text) in enumerate(files)] + [(1000 + i, f"Some words.\n{line}\nMore words.") for i, (_, line) in enumerate(lines)]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].license for i in range(len(files))] == [name for name, _ in files]
+    assert [(got[1000 + i].license, got[1000 + i].notices) for i in range(len(lines))] == [(None, [name]) for name, _ in lines]
+
+
 def test_quality_rules_count_repeated_windows(docs):
     for r in judge_documents(docs).collect():
         assert r.base_failed or r.n_words >= 50
