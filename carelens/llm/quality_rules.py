@@ -51,54 +51,57 @@ def text_measures(text: Column) -> Column:
 
 
 def hashed_lines(text: Column) -> Column:
-    """(hash, words) of each line with a word; case, spacing and the digits in a line don't matter."""
+    """(hash, words, number) of each line with a word; case, spacing and the digits in a line don't matter."""
     plain = lambda line: words_of(F.translate(F.lower(line), "123456789", "000000000"))
-    entry = lambda words: F.struct(F.xxhash64(F.array_join(words, " ")).alias("line"), F.size(words).alias("n_words"))
-    return F.filter(F.transform(F.split(text, "\n"), lambda line: let(plain(line), entry)), lambda e: e.n_words > 0)
+    entry = lambda words, i: F.struct(F.xxhash64(F.array_join(words, " ")).alias("line"), F.size(words).alias("n_words"), i.alias("line_no"))
+    return F.filter(F.transform(F.split(text, "\n"), lambda line, i: let(plain(line), lambda words: entry(words, i))), lambda e: e.n_words > 0)
 
 
 def judge_documents(docs: DataFrame, max_documents: int = 50, min_left: float = 0.2) -> DataFrame:
-    """Measures of every document and whether it is worth keeping.
+    """Every document's text without its host's boilerplate, measures of the whole text, and whether it is worth keeping.
 
     A document fails the base rules (``base_failed``) with fewer than 50 words, or when over half of
     its words lie in repeated three-word windows. Of the others, those are rejected that are depleted
     without their host's boilerplate: lines that stand in more than ``max_documents`` different texts
-    of the same source are taken away, and less than ``min_left`` of the words remain. Copies of one
+    of the same source are taken out of ``text``, and less than ``min_left`` of the words remain. Copies of one
     text count once, so a copied document is not boilerplate by itself.
 
-    A null text has no words; a null source is a source of its own; repeated rows are judged alike;
+    A null text stays null and has no words; a null source is a source of its own; repeated rows are judged alike;
     other columns are ignored; an empty table gives no rows.
     """
     site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    measured = saved(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            site.alias("site"),
-            F.xxhash64("text").alias("text_key"),
-            text_measures(F.col("text")).alias("m"),
-            hashed_lines(F.coalesce("text", F.lit(""))).alias("lines"),
-        )
-    )
+    rows = docs.select("doc_id", "text", site.alias("site"), F.xxhash64("text").alias("text_key"))
+    keyed = saved(rows.select("doc_id", "site", "text_key", hashed_lines(F.coalesce("text", F.lit(""))).alias("lines")))
     each_once = F.array_distinct(F.transform("lines", lambda e: e.line))
     repeated = saved(
-        measured.select("site", "text_key", F.explode(each_once).alias("line"))
+        keyed.select("site", "text_key", F.explode(each_once).alias("line"))
         .groupBy("site", "line", "text_key").agg(F.count("*").alias("n_rows"))
         .groupBy("site", "line").agg(F.count("*").alias("n_texts"), F.sum("n_rows").alias("n_rows"))
         .where(F.col("n_rows") > max_documents)
     )
-    total = measured.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
-    lines = measured.select("row", "site", F.inline("lines"))
-    boilerplate = join_skewed(lines, repeated, ["site", "line"], "n_rows", total, F.col("n_texts") > max_documents).groupBy("row").agg(F.sum("n_words").alias("boilerplate_words"))
+    total = keyed.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
+    lines = keyed.select("doc_id", "site", "text_key", F.inline("lines"))
+    boilerplate = (
+        join_skewed(lines, repeated, ["site", "line"], "n_rows", total, F.col("n_texts") > max_documents)
+        .groupBy(F.col("doc_id").alias("of_doc"), F.col("site").alias("of_site"), F.col("text_key").alias("of_text"))
+        .agg(F.collect_set(F.struct("line_no", "n_words")).alias("removed"))
+        .select("of_doc", "of_site", "of_text", F.col("removed.line_no").alias("removed"), F.aggregate("removed", F.lit(0).cast("long"), lambda n, e: n + e.n_words).alias("boilerplate_words"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("site") == F.col("of_site")) & (F.col("text_key") == F.col("of_text"))
+    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
     m = F.col("m")
     base_failed = (m.n_words < 50) | (100 * m.n_repeat_words > 50 * m.n_words)
     left = m.n_words - F.coalesce("boilerplate_words", F.lit(0))
-    return (
-        measured.select("row", "doc_id", "m").join(boilerplate, "row", "left")
-        .select("doc_id", "m.*", base_failed.alias("base_failed"), (~base_failed & (left >= min_left * m.n_words)).alias("kept"), F.coalesce("boilerplate_words", F.lit(0)).alias("boilerplate_words"))
+    return rows.withColumn("m", text_measures(F.col("text"))).join(boilerplate, same, "left").select(
+        "doc_id",
+        "m.*",
+        base_failed.alias("base_failed"),
+        (~base_failed & (left >= min_left * m.n_words)).alias("kept"),
+        F.coalesce("boilerplate_words", F.lit(0)).alias("boilerplate_words"),
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text"),
     )
 
 
 def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
-    return judge_documents(read_table(spark, folder, "documents"))
+    return judge_documents(read_table(spark, folder, "documents")).drop("text")

@@ -163,6 +163,16 @@ def test_quality_rules_count_repeated_windows(docs):
     assert (row.n_words, row.word_chars, row.n_repeat_words, row.kept) == (8, 8, 6, False)
 
 
+def test_boilerplate_leaves_the_text(spark):
+    own = [" ".join(name + k for k in "abcdefgh" * 8) for name in ("an", "bo", "cy", "di", "ed")]
+    rows = [(i, f"Menu  Home {i}\n{text}\n\nlast", "a") for i, text in enumerate(own)] + [(9, "Menu Home 1\nlast", "b"), (10, None, "a")]
+    table = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string")
+    got = judge_documents(table, max_documents=4).collect()
+    assert len(got) == len(rows) + 1
+    expected = {i: f"{text}\n" for i, text in enumerate(own)} | {9: rows[5][1], 10: None}
+    assert all(r.text == expected[r.doc_id] and len((r.text or "").split()) == r.n_words - r.boilerplate_words for r in got)
+
+
 @pytest.mark.parametrize("score, label, floor", [(score_quality, "quality", 0.95), (score_toxicity, "toxic", 0.9)])
 def test_classifiers_on_held_out_documents(spark, sf01, score, label, floor):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
