@@ -30,7 +30,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     that share an id keep a line of which each holds the first occurrence. An empty table gives no
     rows.
     """
-    site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    # The sketch ignores empty strings.
+    site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-"))
     text_key = F.xxhash64("text")
     keyed = saved(docs.select("doc_id", text_key.alias("text_key"), site.alias("site"), line_keys(F.col("text")).alias("keys")))
     lines = keyed.select("doc_id", "text_key", "site", F.posexplode("keys").alias("line_no", "key")).where("key is not null")

@@ -92,6 +92,12 @@ def test_line_dedup_keeps_the_first_copy(spark):
     assert texts == {i: t if i == 0 else f"Own line {i}\nlast {i % 2}" for i, t, _ in rows} | {9: None}
 
 
+def test_a_null_source_counts_as_a_source(spark):
+    rows = [(1, "shared line\nmine", "a"), (2, "shared line\nyours", None)]
+    got = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=2)
+    assert {r.doc_id: r.text for r in got.collect()} == {1: rows[0][1], 2: "yours"}
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     assert source_targets({"a": 100, "b": 100, None: 200}) == {"a": 200, "b": 200, None: 200}
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
