@@ -18,8 +18,9 @@ def top_groups(df: DataFrame, key: str, k: int, count_name: str = "Cant") -> Dat
 _INDEX_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "listing_no") -> DataFrame:
-    """Numbers rows 1..n in the given order without moving them to one task.
+def number_rows(df: DataFrame, order: list[Column], name: str = "listing_no", number_type: str = "int") -> DataFrame:
+    """Numbers rows 1..n in the given order without moving them to one task. Listings
+    that may pass two billion rows take ``long`` as ``number_type``.
 
     Rows are range-partitioned and sorted on the order; each partition's rows are
     numbered locally and shifted by the row count of the partitions before it.
@@ -47,6 +48,6 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "listing_no") ->
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _INDEX_BITS)
     return (
         parts.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast(number_type))
         .drop("_mid", "_part", "_offset")
     )

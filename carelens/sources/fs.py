@@ -51,6 +51,18 @@ class FileStore:
             stream.close()
         return bytes(data).decode("utf-8")
 
+    def size(self, path: str) -> int:
+        return int(self._fs(path).getFileStatus(self._path(path)).getLen())
+
+    def read_range(self, path: str, start: int, length: int) -> bytes:
+        """``length`` bytes from ``start`` on, without reading the rest of the file."""
+        stream = self._fs(path).open(self._path(path))
+        try:
+            stream.seek(start)
+            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, length))
+        finally:
+            stream.close()
+
     def concatenate(self, sources: list[str], target: str) -> None:
         """Joins the sources, in order, into one new target file.
 
