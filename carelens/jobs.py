@@ -500,6 +500,22 @@ def audit_first_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report_csv(spark, path, audit.columns)
 
 
+def audit_facility_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the latest-evidence audit report of every facility; returns a summary line per facility."""
+    from .plans.facility_reports import write_facility_reports
+    from .session import work_dir
+
+    return write_facility_reports(visits(spark, data_dir), catalog(spark, data_dir, "latest"), f"{work_dir(spark)}/facilities")
+
+
+def publish_service_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the service table from the workbook exports and sets undated rows aside; returns the table."""
+    from .plans import publish
+    from .session import work_dir
+
+    return publish.publish_service_table(register(spark, data_dir), f"{work_dir(spark)}/published")[0]
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the indicators, breakdowns, staff workload and roster; returns their row counts."""
     from .plans.refresh import refresh_dashboard

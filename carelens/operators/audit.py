@@ -118,16 +118,16 @@ def _latest_evidence_struct() -> Column:
     )
 
 
-def latest_audit_wide(cohort: DataFrame, catalog: DataFrame, positions: list[int]) -> DataFrame:
-    """One row per cohort patient: ``patient``, ``profile`` struct and one evidence
-    struct per position (``e_01`` ...), null where the item has no evidence."""
+def latest_audit_wide(cohort: DataFrame, catalog: DataFrame, positions: list[int], by: tuple[str, ...] = ("patient",)) -> DataFrame:
+    """One row per cohort patient, or per group ``by`` other columns of the cohort: ``profile``
+    struct and one evidence struct per position (``e_01`` ...), null where the item has no evidence."""
     m = match_catalog(
         cohort, catalog, how="left", evidence_if=cohort["Fecha_Atencion"].isNotNull()
-    ).select("patient", "position", _latest_profile_struct().alias("_profile"), _latest_evidence_struct().alias("_ev"))
+    ).select(*by, "position", _latest_profile_struct().alias("_profile"), _latest_evidence_struct().alias("_ev"))
     aggs = [F.min("_profile").alias("profile")] + [
         F.expr(f"min(CASE WHEN position = {p} THEN _ev END)").alias(f"e_{p:02d}") for p in positions
     ]
-    return m.groupBy("patient").agg(*aggs)
+    return m.groupBy(*by).agg(*aggs)
 
 
 BITS = 63
