@@ -16,8 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from carelens.llm.common import join_skewed, read_table, saved, ship_package
 from carelens.llm.groups import components, work_units
 
-#: Minima in one hash of a collection.
-ROWS = 2
+#: Minima in one hash of a collection. A table's key needs twice as many to agree, which unrelated texts do less than
+#: once in 100 million pairs while they share under 2 % of their shingles.
+ROWS = 3
+#: Shingles whose minima are taken together.
+CHUNK = 4096
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -52,37 +55,41 @@ def collection_size(similarity: float, miss: float = 1e-4) -> int:
 
 def table_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
     """``count`` hashes, each of ``ROWS`` minima of the shingles."""
-    seeds = mixed(np.arange(1, count * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    minima = np.array([(shingles * (s | np.uint64(1))).min() for s in seeds], np.uint64).reshape(count, ROWS)
+    seeds = mixed(np.arange(1, count * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    minima = np.min([(shingles[at : at + CHUNK, None] * seeds).min(axis=0) for at in range(0, len(shingles), CHUNK)], axis=0).reshape(count, ROWS)
     combined = np.arange(count, dtype=np.uint64)
     for i in range(ROWS):
         combined = mixed(combined + minima[:, i])
     return combined.view(np.int64)
 
 
-def linked_groups(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.ndarray:
-    """For each set, the smallest position among the sets it is connected with.
+def linked_groups(sets: list[np.ndarray], blocks: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, a position that all sets connected with it have in common.
 
-    Sets are linked when the intersection is at least ``percent`` % of the union. When the sets come
-    from two blocks, only those of different blocks are compared. An inverted index gives a set's
-    intersections with all others at once.
+    ``groups`` says so for the links known before. Sets are linked when the intersection is at least
+    ``percent`` % of the union. When the sets come from two blocks, only those of different blocks are
+    compared. An inverted index gives a set's intersections with all others at once. Sets of small groups are
+    looked up first, and the search ends when the sets that are left hang together anyway.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, run = np.unique(np.concatenate(sets), return_inverse=True)
     owner = owner[np.argsort(run, kind="stable")]
     lengths = np.bincount(run)
-    starts = np.cumsum(lengths) - lengths
+    starts, first = np.cumsum(lengths) - lengths, np.cumsum(sizes) - sizes
     two_blocks = blocks.min() != blocks.max()
-    group, at = np.arange(len(sets)), 0
-    for i, size in enumerate(sizes):
-        runs = run[at : at + size]
-        at += size
+    group = groups.copy()
+    order = np.argsort(np.bincount(group, minlength=len(group))[group], kind="stable")
+    for done, i in enumerate(order):
+        left = group[order[done:]]
+        if (left == left[0]).all():
+            break
+        runs = run[first[i] : first[i] + sizes[i]]
         runs = runs[lengths[runs] > 1]
         n = lengths[runs]
         places = np.arange(n.sum()) + np.repeat(starts[runs] - (np.cumsum(n) - n), n)
         shared = np.bincount(owner[places], minlength=len(sets))
-        linked = 100 * shared >= percent * (size + sizes - shared)
+        linked = 100 * shared >= percent * (sizes[i] + sizes - shared)
         if two_blocks:
             linked &= blocks != blocks[i]
         linked[i] = True
@@ -92,6 +99,32 @@ def linked_groups(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> n
     return group
 
 
+def confirmed_links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, unit_shingles: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the groups ``root`` of the ``members`` of each ``hub``, on their full shingle sets.
+
+    ``texts`` has ``node``, ``words_key``, ``n_shingles`` and ``text``. Large groups are compared in blocks over many tasks.
+    """
+    units = work_units(members.join(texts.select("node", "n_shingles"), "node"), "hub", "node", F.col("n_shingles") + 500, unit_shingles)
+    with_text = units.select("hub", "low", "high", "block", "node", "root").join(texts.drop("n_shingles"), "node")
+
+    def compared(unit: pd.DataFrame) -> pd.DataFrame:
+        found: dict[int, tuple[int, int, np.ndarray]] = {}
+        for node, root, block, key, text in zip(unit["node"], unit["root"], unit["block"], unit["words_key"], unit["text"]):
+            words, own = words_key(text)
+            if own == bytes(key) and node not in found:  # rows may be repeated
+                found[node] = (block, root, shingle_set(words, shingle_words))
+        blocks, roots, sets = zip(*found.values())
+        _, first, place = np.unique(np.array(roots), return_index=True, return_inverse=True)
+        before = first[place]
+        group = linked_groups(list(sets), np.array(blocks), before, percent)
+        joined = np.flatnonzero((before == np.arange(len(before))) & (group != before))
+        nodes = np.array(list(found), np.int64)
+        return pd.DataFrame({"a": nodes[joined], "b": nodes[group[joined]]})
+
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_text.repartition(partitions, "hub", "low", "high").groupBy("hub", "low", "high").applyInPandas(compared, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, unit_shingles: int = 500_000) -> DataFrame:
     """Groups documents whose word shingles overlap by ``percent`` % or more.
 
@@ -101,13 +134,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     Texts with the same words form a class; only classes are compared. Each has two collections of
     small MinHashes, and the key of each table pairs one hash of either: m x m tables from 2m
-    hashes. Classes that share a key are candidates. Candidates that hang together are then compared
-    on their full shingle sets, large ones in blocks over many tasks, so links are exact; a pair at
-    the threshold is missed as a candidate with a probability of 1 in 10,000.
+    hashes. The smallest class that has a key is the key's hub, and classes are compared on their
+    full shingle sets where they have a hub in common: first each with those of its smallest hub, then,
+    for keys whose classes the links so far don't connect, with those of the key's hub. So a class meets
+    only those that share a key with the same hub, never a chain of candidates, and groups come from confirmed links alone.
+    Links are exact; a pair at the threshold is missed as a candidate with a probability of 1 in 10,000.
 
     Documents without words have no shingles and no links. Rows with the same id and words count as
     one document, so both are kept or neither. Rows without an id have a null ``component_id`` unless
-    a document with one is connected. Other columns are ignored; an empty table gives no rows.
+    a document with one is connected. Other columns are ignored; an empty table gives no rows. Texts
+    are compared whole; a very long one takes memory in proportion to its words.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -136,30 +172,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     pairs = F.transform(F.slice("hashes", 1, m), lambda a: F.transform(F.slice("hashes", m + 1, m), lambda b: F.xxhash64(a, b)))
     keyed = classes.select("node", F.explode(F.flatten(pairs)).alias("key"))
     hubs = saved(keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1"))
-    n_keys = classes.count() * m * m
-    candidates = components(join_skewed(keyed, hubs, ["key"], "n", n_keys).select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    roots = candidates.select(F.col("root").alias("node"), "root").distinct()
-    members = classes.select("node", "words_key", "row", "n_shingles").join(candidates.unionByName(roots), "node")
+    met = saved(join_skewed(keyed, hubs, ["key"], "n", classes.count() * m * m).select("node", "key", "hub"))
 
-    units = work_units(members, "root", "node", F.col("n_shingles") + 500, unit_shingles)
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
+    rows = met.select("node").distinct().join(classes.select("node", "words_key", "row", "n_shingles"), "node")
     same_row = (F.col("row.text_key") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-    with_text = units.join(texts, same_row).select("root", "low", "high", "block", "node", "words_key", "text")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
+    texts = saved(rows.join(texts, same_row).select("node", "words_key", "n_shingles", "text"))
 
-    def compared(unit: pd.DataFrame) -> pd.DataFrame:
-        found: dict[int, tuple[int, np.ndarray]] = {}
-        for node, block, key, text in zip(unit["node"], unit["block"], unit["words_key"], unit["text"]):
-            words, own = words_key(text)
-            if own == bytes(key) and node not in found:  # rows may be repeated
-                found[node] = (block, shingle_set(words, shingle_words))
-        nodes = np.array(list(found), np.int64)
-        group = linked_groups([s for _, s in found.values()], np.array([b for b, _ in found.values()]), percent)
-        hangs = group != np.arange(len(group))
-        return pd.DataFrame({"a": nodes[hangs], "b": nodes[group[hangs]]})
+    smallest = met.groupBy("node").agg(F.min("hub").alias("hub"))
+    members = smallest.unionByName(smallest.select(F.col("hub").alias("node"), "hub")).distinct().withColumn("root", F.col("node"))
+    linked = components(confirmed_links(members, texts, shingle_words, percent, unit_shingles))
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = with_text.repartition(partitions, "root", "low", "high").groupBy("root", "low", "high").applyInPandas(compared, "a long, b long")
-    linked = components(links)
+    rooted = saved(met.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    apart = saved(rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high"))
+    members = join_skewed(rooted, apart, ["key"], "n", rooted.count()).select("node", "hub", "root").distinct()
+    more = confirmed_links(members, texts, shingle_words, percent, unit_shingles)
+    linked = components(linked.toDF("a", "b").unionByName(more))
     grouped = classes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")).select("words_key", "first_id", "n_rows", "root")
     grouped = saved(grouped)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_classes"))
@@ -176,9 +204,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns, without those that ``near_duplicates`` doesn't keep."""
     groups = near_duplicates(docs, shingle_words, percent)
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.xxhash64("text") == F.col("dropped_text"))
-    return docs.join(dropped, same, "left_anti")
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("id"), "text_key").distinct()
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("text_key"))
+    return docs.select(F.struct("*").alias("doc")).join(dropped, same, "left_anti").select("doc.*")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
