@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from typing import NamedTuple
 
@@ -92,7 +93,8 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float
 
     Shallow trees propose the rules; a logistic regression with a lasso penalty keeps the few that
     matter. When the labels don't hold both values, the model has no rules: the score is the only
-    label, or 1 without labels, as nothing then speaks against a document.
+    label, or 1 without labels, as nothing then speaks against a document. Where no statistic tells
+    the labels apart, the score is the share of label 1.
     """
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(counts) < 2:
@@ -101,6 +103,8 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(flat)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", subsamplingRate=0.7, seed=7).fit(vectors)
     rules = tree_rules(forest.toDebugString)
+    if not rules:
+        return RuleModel(math.log(counts[1] / counts[0]), [])
     model = RuleModel(0.0, [(r, 1.0) for r in rules])
     holds = []
     for rule, _ in model.weights:
@@ -120,8 +124,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, fo
 
     The model learns from up to ``sample_rows`` labelled documents, none from the held-out fold
     (CRC-32 of the id, modulo ``folds``). Scores depend on the text alone; a null text is scored as
-    an empty one. A null id is never held out. Columns of the added names are replaced; an empty
-    table gives no rows.
+    an empty one. A null id is never held out; repeated rows are scored alike, and count as often in the
+    sample. Columns of the added names are replaced; an empty table gives no rows. A very long text is read whole,
+    by one task.
     """
     held_out = F.coalesce(fold(F.col("doc_id"), folds) == held_fold, F.lit(False))
     sample = saved(
