@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.common import read_table
@@ -21,14 +21,25 @@ from carelens.llm.quality_classifier import score_quality
 from carelens.session import work_dir
 
 
+def others(docs: DataFrame) -> list[Column]:
+    """The columns besides the text, which a stage carries along under one name so that none clashes with its own."""
+    return [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+
+
+def restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, unchanged."""
-    return score_quality(docs, read_table(spark, folder, "labels")).where("predicted = 1").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*others(docs)).alias("others"))
+    return restored(score_quality(rows, read_table(spark, folder, "labels")).where("predicted = 1"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that ten or more sources share; those of which nothing is left go."""
-    cleaned = remove_shared_lines(docs).where("not coalesce(emptied, false)")
+    rows = docs.select("doc_id", "source", "text", F.struct(*others(docs)).alias("others"))
+    cleaned = restored(remove_shared_lines(rows).where("not coalesce(emptied, false)"), docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
