@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from carelens.llm.common import read_table, saved, ship_package
+from carelens.llm.grammar import KINDS, ClauseReader
 from carelens.llm.labels import fold, labelled_sample
 
 TOKENS = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 
-#: Words of the grammar's classes in English, German, French and Spanish.
+#: Words of the grammar's classes (see ``grammar``) in English, German, French and Spanish.
 WORD_CLASSES = {
     "t": "you your yourself he she him her they them their du dich dir ihr euch sie er tu toi vous lui elle ils tú usted ustedes él ella ellos",
     "h": "kill hurt destroy beat punch burn töten schlagen verletzen tuer frapper détruire matar golpear destruir",
@@ -27,18 +28,6 @@ WORD_CLASSES = {
     "r": "said says say wrote writes called quoted claimed sagte schrieb nannte dit écrit disait dijo escribió llamó",
 }
 
-# Each transducer reads the classes of a clause's words: i insult, h threat, t target, n negation,
-# r reported speech, o any other. Composed ones embed the transducers that they refine.
-INSULT = "i"
-THREAT = "(?:t[on]{0,3}h|h[on]{0,3}t)"
-ABUSE = f"(?:{INSULT}|{THREAT})"
-TARGETED = f"(?:t[onr]{{0,4}}{INSULT}|{INSULT}[onr]{{0,4}}t|{THREAT})"
-NEGATED = f"n[ot]{{0,2}}{ABUSE}"
-REPORTED = f"r[^.]*?{ABUSE}"
-#: The first that matches a clause names its kind.
-KINDS = ("reported", "negated", "targeted", "plain")
-CLAUSE = re.compile("|".join(f"(?P<{k}>[^.]*?{p}[^.]*)" for k, p in zip(KINDS, (REPORTED, NEGATED, TARGETED, ABUSE))))
-
 
 class Lexicon(NamedTuple):
     """Weights of insulting words and word beginnings (marked by a final ``*``)."""
@@ -58,7 +47,7 @@ class ClauseScorer:
     """Reads texts clause by clause and sums the weights of their insults by kind of clause."""
 
     def __init__(self, lexicon: Lexicon, limit: int = 500_000):
-        self.lexicon, self.limit = lexicon, limit
+        self.lexicon, self.limit, self.reader = lexicon, limit, ClauseReader()
         self.known = {w: c for c, words in WORD_CLASSES.items() for w in words.split()} | dict.fromkeys(".!?;:\n", ".")
         self.classes: dict[str, str] = {}
 
@@ -77,8 +66,8 @@ class ClauseScorer:
         if "i" in classes or "h" in classes:
             at = 0
             for clause in classes.split("."):
-                if ("i" in clause or "h" in clause) and (match := CLAUSE.match(clause)):
-                    sums[match.lastgroup] += sum(self.lexicon.weight(tokens[at + i]) if c == "i" else 1.0 for i, c in enumerate(clause) if c in "ih")
+                if ("i" in clause or "h" in clause) and (kind := self.reader.kind(clause)):
+                    sums[kind] += sum(self.lexicon.weight(tokens[at + i]) if c == "i" else 1.0 for i, c in enumerate(clause) if c in "ih")
                 at += len(clause) + 1
         return [math.log1p(v) for v in sums.values()] + [math.log1p(100 * sum(sums.values()) / max(len(tokens), 1))]
 
@@ -137,7 +126,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, f
     ``sample_rows`` labelled documents, none from the held-out fold (CRC-32 of the id, modulo
     ``folds``). Scores depend on the text alone; a null text is scored as an empty one. A null id is
     never held out; repeated rows are scored alike; other columns are ignored; an empty table gives
-    no rows. Without labels of both values the score is the only label, or 0.
+    no rows. Without labels of both values the score is the only label, or 0. Texts are read whole
+    and each clause once, so time grows with the words even in one endless clause.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -131,9 +131,9 @@ def test_edited_copies_are_linked(spark):
     assert all(expected.values())
     table = spark.createDataFrame([(p,) for p in expected], "fingerprint string")
     for unit_rows in (4096, 50):
-        assert {r.fingerprint: r.links for r in count_near(table, NEAR_BITS, unit_rows).collect()} == expected
-    # With short lots the keys are of shuffled bits, which may miss a few pairs.
-    found = {r.fingerprint: r.links for r in count_near(table, NEAR_BITS, per_key=4).collect()}
+        assert {r.fingerprint: r.links for r in count_near(table, NEAR_BITS, unit_rows=unit_rows).collect()} == expected
+    # The bounded search may miss a few of the farthest pairs.
+    found = {r.fingerprint: r.links for r in count_near(table, NEAR_BITS, 0.99, per_key=4).collect()}
     assert all(n <= expected[p] for p, n in found.items()) and sum(found.values()) >= 0.97 * sum(expected.values())
 
 
