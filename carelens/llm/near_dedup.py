@@ -135,8 +135,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Texts with the same words form a class; only classes are compared. Each has two collections of
     small MinHashes, and the key of each table pairs one hash of either: m x m tables from 2m
     hashes. The smallest class that has a key is the key's hub, and classes are compared on their
-    full shingle sets where they have a hub in common: first each with those of its smallest hub, then,
-    for keys whose classes the links so far don't connect, with those of the key's hub. So a class meets
+    full shingle sets where they have a hub in common: first each with those of its smallest hub, then, for
+    hubs whose classes the links so far don't connect, with those of its other hubs. So a class meets
     only those that share a key with the same hub, never a chain of candidates, and groups come from confirmed links alone.
     Links are exact; a pair at the threshold is missed as a candidate with a probability of 1 in 10,000.
 
@@ -172,20 +172,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     pairs = F.transform(F.slice("hashes", 1, m), lambda a: F.transform(F.slice("hashes", m + 1, m), lambda b: F.xxhash64(a, b)))
     keyed = classes.select("node", F.explode(F.flatten(pairs)).alias("key"))
     hubs = saved(keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1"))
-    met = saved(join_skewed(keyed, hubs, ["key"], "n", classes.count() * m * m).select("node", "key", "hub"))
+    met = join_skewed(keyed, hubs, ["key"], "n", classes.count() * m * m).select("node", "hub")
+    # A class has at most one hub for each of its tables.
+    stars = saved(met.groupBy("node").agg(F.array_sort(F.collect_set("hub")).alias("hubs")).withColumn("first_hub", F.get("hubs", F.lit(0))))
 
-    rows = met.select("node").distinct().join(classes.select("node", "words_key", "row", "n_shingles"), "node")
+    rows = stars.select("node").join(classes.select("node", "words_key", "row", "n_shingles"), "node")
     same_row = (F.col("row.text_key") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
     texts = docs.select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
     texts = saved(rows.join(texts, same_row).select("node", "words_key", "n_shingles", "text"))
 
-    smallest = met.groupBy("node").agg(F.min("hub").alias("hub"))
-    members = smallest.unionByName(smallest.select(F.col("hub").alias("node"), "hub")).distinct().withColumn("root", F.col("node"))
-    linked = components(confirmed_links(members, texts, shingle_words, percent, unit_shingles))
+    members = stars.select("node", F.col("first_hub").alias("hub")).unionByName(stars.select(F.col("first_hub").alias("node"), F.col("first_hub").alias("hub"))).distinct()
+    linked = components(confirmed_links(members.withColumn("root", F.col("node")), texts, shingle_words, percent, unit_shingles))
 
-    rooted = saved(met.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    apart = saved(rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high"))
-    members = join_skewed(rooted, apart, ["key"], "n", rooted.count()).select("node", "hub", "root").distinct()
+    rooted = stars.join(linked, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_hub", F.explode("hubs").alias("hub"))
+    new = (F.col("first_hub") != F.col("hub")) & (F.col("node") != F.col("hub"))
+    apart = saved(rooted.groupBy("hub").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("apart"), F.max(new).alias("new")).where("apart and new"))
+    members = join_skewed(rooted, apart, ["hub"], "n", stars.count()).select("node", "hub", "root")
     more = confirmed_links(members, texts, shingle_words, percent, unit_shingles)
     linked = components(linked.toDF("a", "b").unionByName(more))
     grouped = classes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")).select("words_key", "first_id", "n_rows", "root")
