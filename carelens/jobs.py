@@ -481,23 +481,21 @@ def code_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_latest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the latest-evidence audit report and returns the file read back as text."""
+    """Writes the latest-evidence audit report and returns its rows, read back as text."""
     from .session import work_dir
-    from .sources.reports import read_report_csv
 
-    audit = audit_latest(spark, data_dir)
-    path = audits.export_latest_csv(audit, catalog(spark, data_dir, "latest"), f"{work_dir(spark)}/audit_latest.csv")
-    return read_report_csv(spark, path, audit.columns)
+    folder = work_dir(spark)
+    audits.export_latest_csv(audit_latest(spark, data_dir), catalog(spark, data_dir, "latest"), f"{folder}/audit_latest.csv", f"{folder}/audit_latest_rows")
+    return spark.read.parquet(f"{folder}/audit_latest_rows")
 
 
 def audit_first_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the first-evidence audit report and returns the file read back as text."""
+    """Writes the first-evidence audit report and returns its rows, read back as text."""
     from .session import work_dir
-    from .sources.reports import read_report_csv
 
-    audit = audit_first(spark, data_dir)
-    path = audits.export_first_csv(audit, catalog(spark, data_dir, "first"), f"{work_dir(spark)}/audit_first.csv")
-    return read_report_csv(spark, path, audit.columns)
+    folder = work_dir(spark)
+    audits.export_first_csv(audit_first(spark, data_dir), catalog(spark, data_dir, "first"), f"{folder}/audit_first.csv", f"{folder}/audit_first_rows")
+    return spark.read.parquet(f"{folder}/audit_first_rows")
 
 
 def audit_facility_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def parse_with_chosen_format(text: Column, chosen: Column) -> Column:
 @dataclass(frozen=True)
 class DashboardSelection:
     """Choices of the dashboard: raw facilities, raw item codes, month numbers and,
-    with exactly one month, an optional date range, which must lie inside that month."""
+    with exactly one month, an optional date range, which must lie inside that month
+    of ``year`` or, without it, of the data's base year; other bounds fail the query."""
 
     facilities: tuple[str, ...] = ()
     codes: tuple[str, ...] = ()
@@ -111,19 +112,18 @@ class DashboardSelection:
         else:
             out = out.withColumn("_sel_date", F.col(col).cast("date"))
             keep_all = F.lit(False)
-        if self.start is not None and self.end is not None:
-            lo, hi = F.lit(self.start), F.lit(self.end)
-            cond = F.col("_sel_date").between(lo, hi)
+        if self.year is not None:
+            yr = F.lit(self.year)
         else:
-            if self.year is not None:
-                yr = F.lit(self.year)
-            else:
-                out = out.crossJoin(F.broadcast(base_year(whole)))
-                yr = F.col("base_year")
-            first = F.make_date(yr, F.lit(month), F.lit(1))
-            lo = F.lit(self.start) if self.start is not None else first
-            hi = F.lit(self.end) if self.end is not None else F.last_day(first)
-            cond = F.col("_sel_date").between(lo, hi)
+            out = out.crossJoin(F.broadcast(base_year(whole)))
+            yr = F.col("base_year")
+        first = F.make_date(yr, F.lit(month), F.lit(1))
+        lo = F.lit(self.start) if self.start is not None else first
+        hi = F.lit(self.end) if self.end is not None else F.last_day(first)
+        cond = F.col("_sel_date").between(lo, hi)
+        if bound := self.start or self.end:
+            refused = F.raise_error(F.concat(F.lit(f"dates of {bound.year} are outside the base year "), yr.cast("string")))
+            cond = F.when(yr == bound.year, cond).otherwise(refused.cast("boolean"))
         drop = [c for c in ("_sel_date", "chosen_format", "base_year") if c in out.columns and c not in whole.columns]
         return out.where(keep_all | cond).drop(*drop)
 

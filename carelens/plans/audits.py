@@ -485,18 +485,18 @@ def report_headers(catalog: DataFrame, progress_header: str) -> dict[str, str]:
     return headers
 
 
-def export_latest_csv(audit: DataFrame, catalog: DataFrame, path: str) -> str:
+def export_latest_csv(audit: DataFrame, catalog: DataFrame, path: str, read_back: str | None = None) -> str:
     """The latest-evidence audit as a CSV report, by progress then document."""
     from ..sources.reports import write_report_csv
 
     order = [F.desc("Avance"), F.asc("Numero_Documento_Paciente")]
-    return write_report_csv(audit, path, report_headers(catalog, "Avance %"), order)
+    return write_report_csv(audit, path, report_headers(catalog, "Avance %"), order, read_back)
 
 
-def export_first_csv(audit: DataFrame, catalog: DataFrame, path: str) -> str:
+def export_first_csv(audit: DataFrame, catalog: DataFrame, path: str, read_back: str | None = None) -> str:
     from ..sources.reports import write_report_csv
 
-    return write_report_csv(audit, path, report_headers(catalog, "%"))
+    return write_report_csv(audit, path, report_headers(catalog, "%"), read_back=read_back)
 
 
 def _as_text_sql(source: str, columns: list[str]) -> str:

@@ -85,7 +85,9 @@ def fill_codes(df: DataFrame, learned: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("confidence"),
     )
     missing = rows.where(~has_code | recorded.isNull()).withColumn("description", description_key())
-    filled = missing.join(learned, "description", "left").select(
+    # Records without a description match nothing and would all meet in one partition of the join.
+    described = missing.where("description IS NOT NULL").join(learned, "description", "left")
+    filled = described.unionByName(missing.where("description IS NULL"), allowMissingColumns=True).select(
         "row_seq",
         "Descripcion_Item",
         "Codigo_Item",

@@ -62,6 +62,9 @@ def column_quality_profile(df: DataFrame, columns: tuple[str, ...] = RECORD_COLU
         )
     )
     per_value = df.select(pairs).groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
+    # Every column has a line, also without rows.
+    none = df.sparkSession.createDataFrame([(c, None, False, 0) for c in columns], "column_name string, value string, is_text boolean, n long")
+    per_value = per_value.unionByName(none)
     blank = F.col("is_text") & F.col("value").isNotNull() & strip("value").isin(*BLANK_VALUES)
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),

@@ -54,16 +54,17 @@ def refresh_dashboard(visits: DataFrame, output: str) -> DataFrame:
     return out
 
 
-def refresh_selection(visits: DataFrame, codes: DataFrame, output: str, month: int = 3, facilities: int = 8) -> DataFrame:
+def refresh_selection(visits: DataFrame, codes: DataFrame, output: str, selection: DashboardSelection = DashboardSelection(months=(3,)), facilities: int = 8) -> DataFrame:
     """Rebuilds the dashboard for the busiest ``facilities``, the item codes in the column ``code``
-    and one month, and returns every breakdown in one table.
+    and a selection, by default March, and returns every breakdown in one table. Dates outside
+    the selected month are refused by the selection.
 
     The selected rows are written once under ``output``; each breakdown, the indicators and the
     patient roster are tables computed from them. A null value is a group of its own.
     """
     busiest = top_groups(visits.where(F.col("Nombre_Establecimiento").isNotNull()), "Nombre_Establecimiento", facilities)
     chosen = (
-        DashboardSelection(months=(month,)).apply(visits)
+        selection.apply(visits)
         .join(F.broadcast(busiest.select("Nombre_Establecimiento")), "Nombre_Establecimiento", "left_semi")
         .join(codes.select(F.col("code").alias("Codigo_Item")).distinct(), "Codigo_Item", "left_semi")
     )

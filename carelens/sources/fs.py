@@ -42,15 +42,6 @@ class FileStore:
         if not fs.rename(self._path(tmp), self._path(path)):
             raise FileExistsError(path)
 
-    def read_text(self, path: str) -> str:
-        fs = self._fs(path)
-        stream = fs.open(self._path(path))
-        try:
-            data = self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-        finally:
-            stream.close()
-        return bytes(data).decode("utf-8")
-
     def size(self, path: str) -> int:
         return int(self._fs(path).getFileStatus(self._path(path)).getLen())
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.text import strip as strip_expr
+from ..schema import REGISTER_SCHEMA
 
 
 def trim_headers(df: DataFrame) -> DataFrame:
@@ -42,9 +44,18 @@ def read_visits(spark: SparkSession, path: str) -> DataFrame:
     return trim_headers(with_file_order(spark.read.parquet(path)))
 
 
+def require_schema(df: DataFrame, schema: StructType, what: str) -> DataFrame:
+    """Fails unless ``df`` has every column of the schema with its type."""
+    require_columns(df, schema.fieldNames(), what)
+    wrong = [f"{f.name} is {df.schema[f.name].dataType.simpleString()}, not {f.dataType.simpleString()}" for f in schema if df.schema[f.name].dataType != f.dataType]
+    if wrong:
+        raise TypeError(f"{what}: {'; '.join(wrong)}")
+    return df
+
+
 def read_register_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Workbook rows already decoded to Parquet (one row per sheet row)."""
-    return trim_headers(spark.read.parquet(path))
+    """Workbook rows already decoded to Parquet (one row per sheet row), of the declared schema."""
+    return require_schema(trim_headers(spark.read.parquet(path)), REGISTER_SCHEMA, path)
 
 
 def read_catalog(spark: SparkSession, path: str, package: str) -> DataFrame:

@@ -2,14 +2,9 @@
 
 Records arrive as Parquet files in a folder (in register order) and are read
 with Structured Streaming, whose checkpoint fixes which files form each batch.
-Each batch is aggregated and the result written inside ``foreachBatch``:
-
-* running reports keep every batch's partial result (``batches.BatchResults``)
-  and combine them on reading;
-* the two audits kept as tables merge each batch into the rows of the patients
-  it touches (``state.KeyedStateTable``).
-
-Both recognise a batch that is repeated after a stop, so none is lost or counted twice.
+Each batch is aggregated and its partial result written inside ``foreachBatch``
+(``batches.BatchResults``); reports combine the results of all batches. A batch that is
+repeated after a stop replaces its own result, so none is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -22,12 +17,7 @@ from ..functions.text import strip, valid_id
 from ..operators import audit as A
 from ..operators.indicators import capture_ratio, condition_flag
 from ..sources.parquet import catalog_items, trim_headers
-from .batches import BatchResults
-from .state import KeyedStateTable, run_file_stream
-
-# Hash buckets of the audit tables: a batch rewrites the buckets its patients fall into.
-# Raise it for very large state so that each bucket rewrite stays small.
-STATE_BUCKETS = 16
+from .batches import BatchResults, run_file_stream
 
 # A file counts however old it is when it lands; by default a stream passes over
 # files a week older than the newest one it has seen.
@@ -80,66 +70,50 @@ def stream_dashboard_kpis(spark: SparkSession, source_dir: str, work: str, files
 # -- latest-evidence audit kept current --------------------------------------
 
 
-def _audit_table(spark: SparkSession, work: str, wide_schema: T.StructType) -> KeyedStateTable:
-    names = [f.name for f in wide_schema.fields if f.name != "patient"]
-    return KeyedStateTable(
-        spark, f"{work}/audit_state", ["patient"], wide_schema, lambda: [F.min(n).alias(n) for n in names],
-        buckets=STATE_BUCKETS,
-    )
-
-
 def stream_latest_audit(
     spark: SparkSession, source_dir: str, catalog: DataFrame, work: str, files_per_batch: int = 1, band: A.AgeBand = A.ADULT
-) -> tuple[KeyedStateTable, list[int]]:
-    """Upserts, batch after batch, the audit rows of the patients a batch touches.
-
-    The per-patient state is the audit before layout: the most recent profile row
-    and the latest evidence of each item, each a minimum of an ordering struct.
-    Minima merge, so a touched patient's new state is the minimum of the stored
-    state and the batch's partial state, and equals the audit over all records
-    received so far. The laid-out audit rows are written beside the state for the
-    same buckets.
+) -> DataFrame:
+    """The latest-evidence audit over all records received so far.
+
+    Every batch leaves, for each cohort patient in it, the most recent profile row and the latest
+    evidence of each item, each a minimum of an ordering struct. One aggregation takes the minima of
+    all batches, so the audit equals that over all records at once.
     """
-    items = catalog_items(catalog)
-    positions = [p for p, _, _, _ in items]
-    probe = A.latest_audit_wide(A.latest_cohort_records(spark.read.parquet(source_dir).limit(0), band), catalog, positions)
-    table = _audit_table(spark, work, probe.schema)
+    positions = [p for p, _, _, _ in catalog_items(catalog)]
+    partial = lambda records: A.latest_audit_wide(A.latest_cohort_records(records, band), catalog, positions)
+    results = BatchResults(spark, f"{work}/audit_batches", partial(spark.read.parquet(source_dir).limit(0)).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = A.latest_audit_wide(A.latest_cohort_records(batch, band), catalog, positions)
-        table.apply(batch_id, partial, views={"audit": lambda s: A.layout_latest(s, positions, keep=("_bucket",))})
+        results.write(batch_id, partial(batch))
 
     run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/audit_checkpoint", process)
-    return table, positions
-
-
-def stored_audit(table: KeyedStateTable, positions: list[int]) -> DataFrame:
-    """The audit laid out from the stored per-patient state."""
-    return A.layout_latest(table.read(), positions)
-
-
-def stored_audit_table(table: KeyedStateTable, positions: list[int]) -> DataFrame:
-    """The written audit table, as the upserts left it."""
-    schema = A.layout_latest(table.read(), positions).schema
-    return table.read(table="audit", schema=schema)
+    rows = results.read()
+    patients = rows.groupBy("patient").agg(*(F.min(c).alias(c) for c in rows.columns if c != "patient"))
+    return A.layout_latest(patients, positions)
 
 
 def stream_audit_scores(
     spark: SparkSession, source_dir: str, catalog: DataFrame, work: str, files_per_batch: int = 1, band: A.AgeBand = A.ADULT
 ) -> DataFrame:
     """Audit scores over all records received so far. Every batch leaves one bit per
-    patient and delivered item; the bits of all batches are united."""
+    patient and delivered item, and in ``scores`` the new scores of the patients it touched,
+    from the bits of all batches. Items only add up, so a patient's highest score is the current one."""
     positions = [p for p, _, _, _ in catalog_items(catalog)]
     flags = lambda records: A.latest_item_flags(A.latest_cohort_records(records, band), catalog, positions)
     words = [c for c in flags(spark.read.parquet(source_dir).limit(0)).columns if c != "patient"]
     results = BatchResults(spark, f"{work}/score_batches", ", ".join(["patient string", *(f"{w} long" for w in words)]))
 
+    scores = BatchResults(spark, f"{work}/scores", "Numero_Documento_Paciente string, Realizados long, Faltan long, Avance double, band string")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         results.write(batch_id, flags(batch))
+        touched = results.read(only=batch_id).select("patient")
+        patients = results.read(before=batch_id + 1).join(touched, "patient", "left_semi").groupBy("patient").agg(*(F.bit_or(w).alias(w) for w in words))
+        scores.write(batch_id, A.latest_scores(patients, A.count_flags(positions), len(positions)))
 
     run_file_stream(spark, record_stream(spark, source_dir, files_per_batch), f"{work}/score_checkpoint", process)
-    patients = results.read().groupBy("patient").agg(*(F.bit_or(w).alias(w) for w in words))
-    return A.latest_scores(patients, A.count_flags(positions), len(positions))
+    current = F.max(F.struct("Realizados", "Faltan", "Avance", "band")).alias("score")
+    return scores.read().groupBy("Numero_Documento_Paciente").agg(current).select("Numero_Documento_Paciente", "score.*")
 
 
 # -- first appearance of each patient -----------------------------------------
@@ -236,29 +210,18 @@ def stream_register_ingest(spark: SparkSession, folder: str, output: str, checkp
 
 def stream_first_audit(
     spark: SparkSession, folder: str, catalog: DataFrame, work: str, files_per_batch: int = 50, band: A.AgeBand = A.ADULT
-) -> tuple[KeyedStateTable, list[int]]:
-    """Upserts the first-evidence audit as workbook files land in ``folder``.
+) -> DataFrame:
+    """The first-evidence audit over all workbook files that have landed in ``folder``.
 
-    The per-patient state holds the last matched row in file order (a maximum)
-    and the first match of each item (minima); both merge across batches, so the
-    stored audit equals the audit over every workbook received so far.
+    Every batch leaves, for each patient in it, the last matched row in file order (a maximum)
+    and the first match of each item (minima); one aggregation joins those of all batches.
     """
     from ..sources.workbooks import decode_file_rows
 
-    items = catalog_items(catalog)
-    positions = [p for p, _, _, _ in items]
+    positions = [p for p, _, _, _ in catalog_items(catalog)]
     binary = "path string, modificationTime timestamp, length long, content binary"
-    empty = spark.createDataFrame([], binary)
-    probe = A.first_audit_wide(A.first_matches(A.first_cohort_records(decode_file_rows(empty, folder), band), catalog), positions)
-    names = [f.name for f in probe.schema.fields if f.name != "Numero_Documento_Paciente"]
-    table = KeyedStateTable(
-        spark,
-        f"{work}/first_audit_state",
-        ["Numero_Documento_Paciente"],
-        probe.schema,
-        lambda: [F.max(n).alias(n) if n == "profile" else F.min(n).alias(n) for n in names],
-        buckets=STATE_BUCKETS,
-    )
+    partial = lambda files: A.first_audit_wide(A.first_matches(A.first_cohort_records(decode_file_rows(files, folder), band), catalog), positions)
+    results = BatchResults(spark, f"{work}/first_audit_batches", partial(spark.createDataFrame([], binary)).schema)
     files = (
         spark.readStream.format("binaryFile")
         .schema(binary)
@@ -270,13 +233,9 @@ def stream_first_audit(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = decode_file_rows(batch, folder)
-        partial = A.first_audit_wide(A.first_matches(A.first_cohort_records(rows, band), catalog), positions)
-        table.apply(batch_id, partial)
+        results.write(batch_id, partial(batch))
 
     run_file_stream(spark, files, f"{work}/first_audit_checkpoint", process)
-    return table, positions
-
-
-def stored_first_audit(table: KeyedStateTable, positions: list[int]) -> DataFrame:
-    return A.layout_first(table.read(), positions)
+    rows, patient = results.read(), "Numero_Documento_Paciente"
+    patients = rows.groupBy(patient).agg(*((F.max if c == "profile" else F.min)(c).alias(c) for c in rows.columns if c != patient))
+    return A.layout_first(patients, positions)
