@@ -24,6 +24,7 @@ ID_PATTERN = "^0{3}[1-9]"
 AUDIT_ID_PATTERN = "00[1-4]"
 DEFAULT_FACILITY_TEXT = "CENTRO DE SALUD"
 AS_OF = dt.date(2026, 12, 31)
+FORECAST_START = dt.date(2026, 7, 1)
 
 
 def table(data_dir: str, name: str) -> str:
@@ -514,6 +515,46 @@ def publish_service_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_service_table(register(spark, data_dir), f"{work_dir(spark)}/published")[0]
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the dashboard's indicators for every choice of facility, item and month; returns them."""
+    from .plans.cube import write_cube
+    from .session import work_dir
+
+    return write_cube(visits(spark, data_dir), f"{work_dir(spark)}/cube")
+
+
+def merged_care_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes one care history per patient from the service records and the workbooks; returns it."""
+    from .plans.history import publish_care_history
+    from .session import work_dir
+
+    return publish_care_history(visits(spark, data_dir), register(spark, data_dir), f"{work_dir(spark)}/history")
+
+
+def missing_document_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the service table with documents found by name, sex and age; returns the candidates per unidentified record."""
+    from .plans.unidentified import fill_missing_documents
+    from .session import work_dir
+
+    return fill_missing_documents(visits(spark, data_dir), f"{work_dir(spark)}/identified")[1]
+
+
+def research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the service table for research, with pseudonyms by the secret of the environment; returns it."""
+    from .plans.research import pseudonym_secret, publish_research_extract
+    from .session import work_dir
+
+    return publish_research_extract(visits(spark, data_dir), pseudonym_secret(), f"{work_dir(spark)}/research")
+
+
+def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each patient returns in the third quarter of 2026, learned from the quarters before."""
+    from .plans.forecast import return_forecast as forecast
+    from .session import work_dir
+
+    return forecast(visits(spark, data_dir), FORECAST_START, f"{work_dir(spark)}/forecast")
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the indicators, breakdowns, staff workload and roster; returns their row counts."""
     from .plans.refresh import refresh_dashboard

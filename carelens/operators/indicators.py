@@ -39,6 +39,11 @@ def patient_counts(df: DataFrame, keys: list[str | Column] | None = None, with_c
     per_patient = df.select(*key_cols, valid_id().alias("_id"), "Id_Condicion_Servicio").groupBy(
         *key_names, "_id"
     ).agg(*per_patient_aggs)
+    return counts_of_patients(per_patient, key_names, with_condition)
+
+
+def counts_of_patients(per_patient: DataFrame, keys: list[str], with_condition: bool = True) -> DataFrame:
+    """The same counts from one row per group and patient: ``_id``, ``_rows`` and the flags ``_n`` and ``_c``."""
     has_id = F.col("_id").isNotNull()
     aggs = [
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("services"),
@@ -49,7 +54,7 @@ def patient_counts(df: DataFrame, keys: list[str | Column] | None = None, with_c
             F.count_if(has_id & (F.col("_n") == 1)).alias("new_patients"),
             F.count_if(has_id & (F.col("_c") == 1)).alias("continuing_patients"),
         ]
-    grouped = per_patient.groupBy(*key_names).agg(*aggs) if key_names else per_patient.agg(*aggs)
+    grouped = per_patient.groupBy(*keys).agg(*aggs) if keys else per_patient.agg(*aggs)
     if with_condition:
         grouped = grouped.withColumn("capture_ratio", capture_ratio(F.col("new_patients"), F.col("patients")))
     return grouped

@@ -3,7 +3,7 @@
 import pytest
 
 from carelens import jobs
-from carelens.plans import audits, dashboard, followup, identity, quality, refresh, register, trends
+from carelens.plans import audits, cube, dashboard, followup, history, identity, quality, refresh, register, trends, unidentified
 
 from helpers import assert_same, duck, sql_rows
 
@@ -84,6 +84,9 @@ CASES = {
     "new_patient_flag_conflicts": (jobs.new_patient_flag_conflicts, followup.NEW_PATIENT_FLAG_CONFLICTS_SQL),
     "register_month_choices": (jobs.register_month_choices, register.REGISTER_MONTH_CHOICES_SQL),
     "dashboard_selection_refresh": (jobs.dashboard_selection_refresh, refresh.DASHBOARD_SELECTION_REFRESH_SQL),
+    "dashboard_cube": (jobs.dashboard_cube, cube.DASHBOARD_CUBE_SQL),
+    "merged_care_history": (jobs.merged_care_history, history.MERGED_CARE_HISTORY_SQL),
+    "missing_document_matches": (jobs.missing_document_matches, unidentified.MISSING_DOCUMENT_MATCHES_SQL),
     "patient_identity_links": (jobs.patient_identity_links, identity.PATIENT_IDENTITY_LINKS_SQL),
 }
 
@@ -104,6 +107,7 @@ def test_matches_reference_sql(spark, sf001, con, name):
     "audit_latest", "audit_first", "dashboard_kpis", "patient_roster", "audit_ranking", "audit_month_end_history", "audit_gap_recovery",
     "new_patient_retention", "dashboard_selection_refresh", "register_month_choices", "item_coverage_latest", "audit_first_summary",
     "facility_month_over_month", "patient_care_episodes", "staff_patient_counts",
+    "dashboard_cube", "merged_care_history", "missing_document_matches",
 ])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
