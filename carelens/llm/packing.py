@@ -35,10 +35,11 @@ class WindowPacker:
 
     ``levels[h]`` counts the open windows that hold ``h`` tokens. A piece goes to the level that
     leaves the sum of the squared counts smallest, or opens a window if that is smaller; so fill
-    levels stay spread out and later pieces find windows that they complete.
+    levels stay spread out and later pieces find windows that they complete. Once more than
+    ``max_open`` windows are open, what they hold is cut into full ones.
     """
 
-    def __init__(self, width: int, first_id: int, max_open: int = 2048):
+    def __init__(self, width: int, first_id: int, max_open: int):
         self.width, self.next_id, self.max_open = width, first_id, max_open
         self.rows: list[tuple] = []
         self.row_bytes = 0
@@ -110,14 +111,15 @@ class WindowPacker:
         self.next_id += 1
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, width: int = 4096, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, width: int = 4096, end_id: int = 2, max_open: int = 2048) -> DataFrame:
     """Packs the token ids of every document, each followed by ``end_id``, into windows of ``width`` tokens.
 
     One row per piece of a document: ``start`` and ``length`` within the document's ids, the piece's
     ``ids`` as little-endian 32-bit numbers and their CRC-32, the document's length, and the window and
     offset where the piece lies. The ids of a window's pieces, joined by offset, are the window. Every task packs its own documents, so nothing is shuffled. All
     windows are full but the last few of a task, whose lengths are powers of two (``width`` must be
-    one); no window needs padding.
+    one); no window needs padding. A task keeps at most ``max_open`` partly filled windows in memory; beyond
+    that it cuts their contents into full windows, which splits more documents but loses nothing.
 
     A null or empty text is the end id alone. Repeated rows are packed each time; null ids stay
     null; other columns are ignored; an empty table gives no rows.
@@ -130,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, width: int = 4096, end_
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = worker_table(spec)
-        packer = WindowPacker(width, TaskContext.get().partitionId() << 36)
+        packer = WindowPacker(width, TaskContext.get().partitionId() << 36, max_open)
 
         def taken() -> pa.RecordBatch:
             rows, packer.rows, packer.row_bytes = packer.rows, [], 0
