@@ -39,8 +39,8 @@ def pseudonym(document: str, secret: bytes) -> Column:
 
 
 def _patient_rows(records: DataFrame) -> DataFrame:
-    id_ = valid_id()
-    return records.withColumn("id", id_).where(~F.col("id").rlike(r"\A0+\z") & F.col("Fecha_Atencion").isNotNull())
+    """Dated records of patients with a number other than the placeholder of zeros."""
+    return records.withColumn("id", valid_id()).where(~F.col("id").rlike(r"\A0+\z") & F.col("Fecha_Atencion").isNotNull())
 
 
 def shareable_patients(records: DataFrame, smallest_group: int = SMALLEST_GROUP) -> DataFrame:
