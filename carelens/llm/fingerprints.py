@@ -150,14 +150,66 @@ def key_bits(n_prints: int, radius: int, recall: float = 0.95, per_key: int = 20
     return np.concatenate(orders)[:tables]
 
 
+def near_in(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each fingerprint of ``a`` and of ``b``, how many of the other side differ in at most ``radius`` bits.
+
+    Fingerprints are rows of two 64-bit numbers. They are compared in tiles that fit a core's cache, the second
+    numbers only where the first ones are near. With ``same``, ``b`` is ``a`` and each pair is compared once.
+    """
+    rows, columns = 16, 8192
+    links_a, links_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    (a1, a2), (b1, b2) = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)
+    for i in range(0, len(a), rows):
+        for j in range(i if same else 0, len(b), columns):
+            apart = np.bitwise_count(a1[i : i + rows, None] ^ b1[None, j : j + columns])
+            at = np.flatnonzero(apart <= radius)
+            row, column = np.divmod(at, apart.shape[1])
+            near = apart.ravel()[at] + np.bitwise_count(a2[i + row] ^ b2[j + column]) <= radius
+            if same:
+                near &= i + row < j + column
+            if near.any():
+                links_a[i : i + rows] += np.bincount(row[near], minlength=apart.shape[0])
+                links_b[j : j + columns] += np.bincount(column[near], minlength=apart.shape[1])
+    return links_a, links_b
+
+
+def count_near_of_all(prints: DataFrame, radius: int, unit_rows: int, n_prints: int) -> DataFrame:
+    """What ``count_near`` returns, from comparing all fingerprints with all others.
+
+    They are dealt into blocks, and each task compares two blocks. A block has at most about ``2**18``
+    fingerprints (4 MB); there are more blocks where the tasks would otherwise be too few for the session's partitions.
+    """
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, math.ceil(n_prints / 2**18), min(math.ceil(n_prints / unit_rows), math.ceil(math.sqrt(2 * partitions))))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit = pa.Table.from_batches(batches, pa.schema({"print": pa.binary(), "is_low": pa.bool_(), "is_high": pa.bool_()}))
+        sides = [unit.filter(unit[side])["print"].to_pylist() for side in ("is_low", "is_high")]
+        low, high = (np.frombuffer(b"".join(side), np.uint64).reshape(len(side), BITS // 64) for side in sides)
+        same = bool(unit.num_rows) and unit["is_low"][0].as_py() and unit["is_high"][0].as_py()
+        links = near_in(low, high, radius, same)
+        for side, n in zip(sides, links):
+            found = np.flatnonzero(n)
+            yield pa.RecordBatch.from_pydict({"print": pa.array([side[i] for i in found], pa.binary()), "links": pa.array(n[found])})
+
+    units = block_pairs(prints.select(F.unhex("fingerprint").alias("print")), "print", F.lit(blocks))
+    number = (F.col("high") * (F.col("high") + 1) / 2 + F.col("low")).cast("int")
+    dealt = units.select("print", (F.col("block") == F.col("low")).alias("is_low"), (F.col("block") == F.col("high")).alias("is_high"), number.alias("unit"))
+    found = dealt.repartitionById(blocks * (blocks + 1) // 2, F.col("unit")).drop("unit").mapInArrow(counted, "print binary, links long")
+    return found.groupBy(F.lower(F.hex("print")).alias("fingerprint")).agg(F.sum("links").alias("links"))
+
+
 def count_near(prints: DataFrame, radius: int = 3, recall: float = 1.0, unit_rows: int = 4096, per_key: int = 2048) -> DataFrame:
     """For each distinct ``fingerprint``, how many others differ in at most ``radius`` bits (``links``); those without any are left out.
 
     Fingerprints are compared where they agree on the key of a table; a pair counts in the first
     table in which it meets. ``recall`` chooses between finding all pairs and a bounded search for far ones (see ``key_bits``).
+    All pairs within a wide radius have only short keys in common; then all fingerprints are compared.
     """
     ship_package(prints.sparkSession)
     n_prints = prints.count()
+    if recall >= 1 and BITS // (radius + 1) < 8:
+        return count_near_of_all(prints, radius, unit_rows, n_prints)
     bits = key_bits(n_prints, radius, recall, per_key)
     masks = np.zeros((len(bits), BITS), np.uint8)
     np.put_along_axis(masks, bits, 1, axis=1)
@@ -200,8 +252,8 @@ def count_near(prints: DataFrame, radius: int = 3, recall: float = 1.0, unit_row
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, with the smallest id of the same fingerprint (``class_id``) and the number
-    of other fingerprints found within ``NEAR_BITS`` bits (``links``): 95 % or more of them, at any size."""
+    of other fingerprints within ``NEAR_BITS`` bits (``links``)."""
     rows = saved(fingerprint_documents(read_table(spark, folder, "documents")))
     classes = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows")))
-    linked = saved(classes.join(count_near(classes, NEAR_BITS, recall=0.95), "fingerprint", "left").withColumn("links", F.coalesce("links", F.lit(0))))
+    linked = saved(classes.join(count_near(classes, NEAR_BITS), "fingerprint", "left").withColumn("links", F.coalesce("links", F.lit(0))))
     return join_skewed(rows, linked, ["fingerprint"], "n_rows", rows.count()).select(*rows.columns, "class_id", "links")

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm.fingerprints import NEAR_BITS, count_near, fingerprint, fingerprint_documents
+from carelens.llm.fingerprints import NEAR_BITS, count_near, fingerprint, fingerprint_documents, fingerprint_report
 from carelens.llm.licenses import LICENSE_TEXTS, scan_licenses
 from carelens.llm.line_dedup import remove_shared_lines
 from carelens.llm.mixing import mix_sources, source_targets
@@ -137,6 +137,22 @@ def test_edited_copies_are_linked(spark):
     assert all(n <= expected[p] for p, n in found.items()) and sum(found.values()) >= 0.97 * sum(expected.values())
 
 
+def test_report_counts_every_link(spark, tmp_path):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    texts = []
+    for n_edits in [*range(8, 20)] * 60:
+        own = rng.choices(words, k=200)
+        edited = list(own)
+        for at in rng.sample(range(200), n_edits):
+            edited[at] = "edited"
+        texts += [" ".join(own), " ".join(edited)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = fingerprint_report(spark, str(tmp_path)).collect()
+    prints = {int(r.fingerprint, 16) for r in rows}
+    assert {r.doc_id: r.links for r in rows} == {r.doc_id: sum((int(r.fingerprint, 16) ^ p).bit_count() <= NEAR_BITS for p in prints) - 1 for r in rows}
+
+
 def test_licenses(spark):
     mit = LICENSE_TEXTS["MIT"].replace("\n", " ").upper().replace("SUBLICENSE", "sub-licence")
     rows = [(1, "Copyright (c) 2020 Ann Example\n\n" + mit), (2, mit + " and more"), (3, None), (4, "Story.\nReleased under the MIT Licence\nEnd.")]
