@@ -13,13 +13,11 @@ from ..schema import RECORD_COLUMNS
 from . import sqltext as sq
 
 
-def record_fingerprint(columns: tuple[str, ...], seed: int) -> Column:
-    """A 64-bit hash of the record columns; null flags keep a null in one column
-    from hashing like a value shifted into its neighbour."""
-    parts: list[Column] = []
-    for c in columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*parts, F.lit(seed))
+def record_digest(columns: tuple[str, ...]) -> Column:
+    """The SHA-256 of a record: each value follows its length, and a null has a mark instead, so
+    different records never give the same text."""
+    parts = [F.coalesce(F.concat(F.octet_length(F.col(c).cast("string")), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def duplicate_records(
@@ -27,13 +25,11 @@ def duplicate_records(
 ) -> DataFrame:
     """Groups of rows equal in every record column (nulls equal), with their row_seq span.
 
-    A 64-bit fingerprint first finds the rows that may have a copy, so only those
-    are shuffled whole; they are then grouped by the record columns themselves,
-    and different records never merge.
+    Rows are grouped by the digest of their record, so only that and ``row_seq`` are shuffled, however
+    many rows have copies. Rows with different values of ``fingerprint`` are kept apart as well.
     """
-    keyed = df.select(*columns, "row_seq", (record_fingerprint(columns, 17) if fingerprint is None else fingerprint).alias("_h"))
-    repeated = keyed.groupBy("_h").count().where("count > 1").select("_h")
-    g = keyed.join(repeated, "_h", "left_semi").groupBy(*columns).agg(
+    keys = {"_digest": record_digest(columns)} | ({} if fingerprint is None else {"_fingerprint": fingerprint})
+    g = df.select("row_seq", *(key.alias(name) for name, key in keys.items())).groupBy(*keys).agg(
         F.min("row_seq").alias("first_row_seq"),
         F.count(F.lit(1)).alias("copies"),
         F.max("row_seq").alias("last_row_seq"),

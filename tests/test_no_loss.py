@@ -43,6 +43,14 @@ def test_equal_fingerprints_merge_no_records(spark):
     assert [tuple(r) for r in got] == [(1, 2, 3)]
 
 
+def test_copies_are_found_without_shuffling_records(spark):
+    rows = spark.createDataFrame([(1, "a", "1:b"), (2, "a1:1", "b"), (3, "-", None), (4, None, "-"), (5, "", None), (6, None, ""), (7, "a", "1:b")], "row_seq long, x string, y string")
+    found = duplicate_records(rows, ("x", "y"))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 7)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("HashAggregate(keys=[_digest") == 2
+
+
 def test_profile_keeps_the_missing_document(spark, odd_dir):
     cohort = latest_cohort_records(spark.read.parquet(f"{odd_dir}/service_records.parquet"))
     documents = [r[0] for r in latest_profile(cohort).select("Numero_Documento_Paciente").collect()]
