@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,9 @@ from . import sqltext as sq
 
 CHOICES = ("facility", "item", "month")
 
+# Records behind one task that counts patients, so that its memory doesn't grow with the table.
+RECORDS_PER_TASK = 250_000
+
 
 def selectable_month(date: str = "Fecha_Atencion") -> Column:
     """The one month whose selection takes the record, else null: ``Mes`` must name the month of the
@@ -28,9 +29,10 @@ def selectable_month(date: str = "Fecha_Atencion") -> Column:
 def dashboard_cube(records: DataFrame) -> DataFrame:
     """One row per choice that selects any record; null means that nothing is chosen.
 
-    Records are first reduced to one row per facility, item, month and patient. Only these rows are
-    multiplied by the eight ways to leave choices open, so busy facilities and the placeholder
-    document have shrunk by then. Null facilities and items count where none is chosen.
+    Records are first reduced to one row per facility, item, month and patient, so busy facilities and
+    the placeholder document have shrunk by then. These rows are dealt out by patient, and only within
+    a task are they multiplied by the eight ways to leave choices open. Rows without a valid document
+    count no patient and are spread over the tasks. Null facilities and items count where none is chosen.
     """
     rows = records.crossJoin(F.broadcast(base_year(records))).select(
         F.col("Nombre_Establecimiento").alias("facility"),
@@ -41,16 +43,14 @@ def dashboard_cube(records: DataFrame) -> DataFrame:
         condition_flag("C").alias("continuing"),
     )
     seen = rows.groupBy(*CHOICES, "_id").agg(F.count(F.lit(1)).alias("n"), F.max("new").alias("new"), F.max("continuing").alias("continuing"))
-    sets = [[*chosen, "_id"] for size in range(len(CHOICES) + 1) for chosen in combinations(CHOICES, size)]
-    open_choice = {c: f"any_{c}" for c in CHOICES}
-    per_patient = seen.groupingSets(sets, *CHOICES, "_id").agg(
-        F.sum("n").alias("_rows"),
-        F.max("new").alias("_n"),
-        F.max("continuing").alias("_c"),
-        *[F.grouping(c).alias(name) for c, name in open_choice.items()],
-    )
-    for c, name in open_choice.items():
-        per_patient = per_patient.where((F.col(name) == 1) | F.col(c).isNotNull())
+    n_tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // RECORDS_PER_TASK))
+    dealt = seen.withColumn("_spread", F.when(F.col("_id").isNull(), F.hash(*CHOICES))).repartition(n_tasks, "_id", "_spread")
+    opened = dealt.withColumn("_chosen", F.explode(F.array(*map(F.lit, range(2 ** len(CHOICES))))))
+    chosen = {c: F.getbit("_chosen", F.lit(i)) == 1 for i, c in enumerate(CHOICES)}
+    for c in CHOICES:
+        opened = opened.where(~chosen[c] | F.col(c).isNotNull())
+    opened = opened.withColumns({c: F.when(chosen[c], F.col(c)) for c in CHOICES})
+    per_patient = opened.groupBy(*CHOICES, "_id", "_spread").agg(F.sum("n").alias("_rows"), F.max("new").alias("_n"), F.max("continuing").alias("_c"))
     return counts_of_patients(per_patient, list(CHOICES))
 
 
